@@ -72,12 +72,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def local_path(uri: str) -> str | None:
+    """The local file-system path of a ``file:`` URI or plain path; None for shared storage."""
+    if uri.startswith("file:"):
+        return "/" + uri[len("file:"):].lstrip("/")
+    if "://" in uri or ":" in uri.split("/")[0]:
+        return None
+    return uri
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, "clickfactor", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = root.rstrip("/") + f"/clickfactor/{name}-{uuid.uuid4().hex[:12]}"
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
+        return local
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
     return path
 
 
@@ -85,3 +99,41 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder (survives lost executors)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers (once per application).
+
+    Operators that run Python on executors (Arrow-batched pandas functions)
+    call this first. The package is zipped into the shared checkpoint folder
+    and added with ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = work_dir(spark, "code")
+    local = local_path(folder)
+    staging = local if local is not None else tempfile.mkdtemp(prefix="clickfactor-code-")
+    archive = os.path.join(staging, "clickfactor.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = archive
+    if local is None:
+        jvm = sc._jvm
+        target = folder.rstrip("/") + "/clickfactor.zip"
+        dest = jvm.org.apache.hadoop.fs.Path(target)
+        fs = dest.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), dest)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
