@@ -27,11 +27,11 @@ def _norm(value, digits: int):
         if math.isnan(value):
             return None
         return round(value, digits) + 0.0
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v, digits)) for k, v in value.asDict().items()))
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     return value
 
