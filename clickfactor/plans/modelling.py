@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfactor.operators import encoding as enc
-from clickfactor.operators import ffm
+from clickfactor.operators import ffm, metrics
 from clickfactor.operators.layout import dense_index, hashed_split, split_by_first_row
 from clickfactor.session import cut_lineage, work_dir
 from clickfactor.sources.tables import IMPRESSION_COLUMNS, Tables
@@ -21,7 +21,7 @@ from clickfactor.sources.tables import IMPRESSION_COLUMNS, Tables
 # Total order of labelled rows: view, position, keyword, hour, then the other columns.
 ROW_ORDER = ["view_id", "kwp", "kid", "ts"] + [c for c in IMPRESSION_COLUMNS
                                                if c not in ("view_id", "kwp", "kid", "ts")]
-INSTANCE_KEY = ["row_id", "view_id", "kwp", "kid", "label"]
+INSTANCE_KEY = ["row_id", "view_id", "kwp", "kid", "label", "ts", "canonical_url_hash"]
 # Day key before which the first dictionary is fitted when extending it.
 EXTENSION_DAY = 20260315
 SEED = 42
@@ -108,3 +108,9 @@ def model_init(spark: SparkSession, folder: str) -> DataFrame:
     instances, encoder = encoded_instances(Tables(spark, folder))
     n = int(enc.problem_shape(instances).first()["n"])
     return ffm.init_model(spark, n, len(encoder.fields), FACTORS, SEED)
+
+
+def logged_reciprocal_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Reciprocal rank of the logged keyword order over all labelled views, in both modes."""
+    rows = labelled_features(Tables(spark, folder))
+    return metrics.logged_reciprocal_rank(rows)
