@@ -146,9 +146,9 @@ def encode(rows: DataFrame, encoder: Encoder, keep: list[str],
     """``keep`` columns plus ``nodes``: one (field_id, feature_id, value) per non-NULL cell.
 
     Categorical cells give value 1.0; numeric cells give their value (zeros
-    kept). A value missing from the dictionary keeps its node with a NULL
-    feature: it counts in the norm but forms no pair. Rows without nodes keep
-    an empty array.
+    kept); a field the rows do not carry gives no node. A value missing from
+    the dictionary keeps its node with a NULL feature: it counts in the norm
+    but forms no pair. Rows without nodes keep an empty array.
     """
     d = encoder.dictionary
     sizes = {r["field_id"]: (r["n"], r["first"])
@@ -157,6 +157,8 @@ def encode(rows: DataFrame, encoder: Encoder, keep: list[str],
     out = rows
     node_cols: list[Column] = []
     for i, f in enumerate(encoder.fields):
+        if f not in rows.columns:
+            continue
         if f in encoder.numeric:
             fid = sizes.get(i, (0, None))[1]
             feature = F.lit(fid).cast("long")
