@@ -11,7 +11,6 @@ folder of source tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickfactor.operators import attribution as att
 from clickfactor.operators import enrichment as enr
@@ -107,5 +106,16 @@ def rerun_load(spark: SparkSession, folder: str, store: str, d1: int, d2: int) -
     return load_feature_table(Tables(spark, folder), store, d1, d2)
 
 
-def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.substring(F.col("ts").cast("string"), 1, 8))
+# Day range of an earlier daily run that the rerun job finds in the store.
+EARLIER_FIRST_DAY = 20260301
+EARLIER_LAST_DAY = 20260310
+
+
+def daily_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """An earlier run's chunks are in the store; rerunning the default days twice replaces
+    exactly the chunks they produce, and the store ends as after one clean run."""
+    t = Tables(spark, folder)
+    store = work_dir(spark, "feature-store")
+    load_feature_table(t, store, EARLIER_FIRST_DAY, EARLIER_LAST_DAY)
+    load_feature_table(t, store, FIRST_DAY, LAST_DAY)
+    return load_feature_table(t, store, FIRST_DAY, LAST_DAY)
