@@ -118,9 +118,10 @@ def attribute_clicks(collapsed: DataFrame, counts: DataFrame) -> DataFrame:
                            F.coalesce(F.try_element_at(F.col("_clicks"), F.col("kid")),
                                       F.lit(0)).cast("long"))
                .select(*cols, "ad_click"))
-    null_clicked = counts.where(F.col("view_id").isNull()).select(F.lit(1).alias("_k")).limit(1)
-    null_rows = (collapsed.where(F.col("view_id").isNull()).withColumn("_k", F.lit(1))
-                 .join(F.broadcast(null_clicked), "_k", "left_semi")
+    null_clicked = counts.where(F.col("view_id").isNull()).select(F.col("view_id").alias("_v")).limit(1)
+    null_views = collapsed.where(F.col("view_id").isNull())
+    null_rows = (null_views.join(F.broadcast(null_clicked), null_views["view_id"].eqNullSafe(F.col("_v")),
+                                 "left_semi")
                  .withColumn("ad_click", F.lit(0).cast("long"))
                  .select(*cols, "ad_click"))
     return matched.unionByName(null_rows)
