@@ -54,21 +54,28 @@ def init_model(spark: SparkSession, n: int, m: int, k: int, seed: int) -> DataFr
         F.array_repeat(F.array_repeat(F.lit(1.0), k), m).alias("g"))
 
 
-def _max_nodes(instances: DataFrame) -> int:
+def max_nodes(instances: DataFrame) -> int:
     return int(instances.agg(F.coalesce(F.max(F.size("nodes")), F.lit(0))).first()[0])
 
 
 def attach_weights(instances: DataFrame, model: DataFrame, key: list[str],
-                   broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Adds ``terms``: per node (field, value, w), in node order; w is NULL for unknown features."""
-    n_model = int(model.agg(F.count(F.lit(1))).first()[0])
+                   broadcast_rows: int = BROADCAST_ROWS, model_rows: int | None = None,
+                   width: int | None = None) -> DataFrame:
+    """Adds ``terms``: per node (field, value, w), in node order; w is NULL for unknown features.
+
+    ``model_rows`` (the model's measured row count) and ``width`` (the most
+    nodes in a row) may be passed when already known, saving two small jobs.
+    """
+    n_model = int(model.agg(F.count(F.lit(1))).first()[0]) if model_rows is None else model_rows
     weights = model.select("feature", "w")
     if n_model <= broadcast_rows:
-        width = _max_nodes(instances)
+        width = max_nodes(instances) if width is None else width
         out = instances
+        # One broadcast relation joined once per node position; the identical exchanges are reused.
+        shared = F.broadcast(weights.select(F.col("feature").alias("_jx"), F.col("w").alias("_wx")))
         for p in range(width):
-            wp = F.broadcast(weights.select(F.col("feature").alias(f"_j{p}"), F.col("w").alias(f"_w{p}")))
-            out = out.join(wp, F.get(F.col("nodes"), p)["feature"] == F.col(f"_j{p}"), "left")
+            out = (out.join(shared, F.get(F.col("nodes"), p)["feature"] == F.col("_jx"), "left")
+                   .withColumnRenamed("_jx", f"_j{p}").withColumnRenamed("_wx", f"_w{p}"))
         terms = F.array(*[F.struct(F.get(F.col("nodes"), p)["field"].alias("field"),
                                    F.get(F.col("nodes"), p)["value"].alias("value"),
                                    F.col(f"_w{p}").alias("w")) for p in range(width)])
@@ -89,9 +96,10 @@ def attach_weights(instances: DataFrame, model: DataFrame, key: list[str],
 
 
 def score(instances: DataFrame, model: DataFrame, key: list[str], normalize: bool = True,
-          broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+          broadcast_rows: int = BROADCAST_ROWS, model_rows: int | None = None,
+          width: int | None = None) -> DataFrame:
     """Adds ``margin`` and ``pred`` = sigmoid(margin)."""
-    with_terms = attach_weights(instances, model, key, broadcast_rows)
+    with_terms = attach_weights(instances, model, key, broadcast_rows, model_rows, width)
     return (with_terms.withColumn("margin", X.margin(F.col("terms"), normalize))
             .withColumn("pred", X.sigmoid(F.col("margin"))).drop("terms"))
 
