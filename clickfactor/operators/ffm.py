@@ -5,11 +5,12 @@ array<array<double>>)`` indexed ``[field][factor]``, plus metadata ``(n, m,
 k, normalize)``.
 
 Scoring joins each node to its feature's weights and forms the pairs inside
-the row (m lookups per row rather than one per pair). A model whose row count
-is under ``broadcast_rows`` is broadcast and looked up per node position with
-no shuffle; a larger model is joined by shuffle on the feature, where
-adaptive execution splits the hot features (the numeric fields occur in
-nearly every row), and the nodes regroup by row key.
+the row (m lookups per row rather than one per pair). Instances are
+clustered by their key once, so the exploded nodes regroup without a second
+exchange. A model whose row count is under ``broadcast_rows`` is broadcast
+once; a larger model is joined by shuffle on the feature, where adaptive
+execution splits the hot features (the numeric fields occur in nearly every
+row).
 """
 
 from __future__ import annotations
@@ -63,36 +64,29 @@ def attach_weights(instances: DataFrame, model: DataFrame, key: list[str],
                    width: int | None = None) -> DataFrame:
     """Adds ``terms``: per node (field, value, w), in node order; w is NULL for unknown features.
 
-    ``model_rows`` (the model's measured row count) and ``width`` (the most
-    nodes in a row) may be passed when already known, saving two small jobs.
+    Instances are clustered by ``key`` once; their nodes are exploded, joined
+    with the weights and regrouped by ``key`` without another exchange, then
+    zipped back onto the instances of the same partition. A model whose
+    measured row count (``model_rows`` when already known) is within
+    ``broadcast_rows`` is broadcast once; a larger one is joined by shuffle on
+    the feature. ``width`` is accepted for callers that know the node count.
     """
     n_model = int(model.agg(F.count(F.lit(1))).first()[0]) if model_rows is None else model_rows
-    weights = model.select("feature", "w")
+    weights = model.select(F.col("feature").alias("_feature"), F.col("w").alias("_w"))
     if n_model <= broadcast_rows:
-        width = max_nodes(instances) if width is None else width
-        out = instances
-        # One broadcast relation joined once per node position; the identical exchanges are reused.
-        shared = F.broadcast(weights.select(F.col("feature").alias("_jx"), F.col("w").alias("_wx")))
-        for p in range(width):
-            out = (out.join(shared, F.get(F.col("nodes"), p)["feature"] == F.col("_jx"), "left")
-                   .withColumnRenamed("_jx", f"_j{p}").withColumnRenamed("_wx", f"_w{p}"))
-        terms = F.array(*[F.struct(F.get(F.col("nodes"), p)["field"].alias("field"),
-                                   F.get(F.col("nodes"), p)["value"].alias("value"),
-                                   F.col(f"_w{p}").alias("w")) for p in range(width)])
-        keep = F.slice(terms, 1, F.size("nodes")) if width else F.array()
-        drop = [f"_j{p}" for p in range(width)] + [f"_w{p}" for p in range(width)]
-        return out.withColumn("terms", keep).drop(*drop)
-    exploded = instances.select(*key, F.posexplode("nodes").alias("_pos", "_node"))
-    joined = exploded.join(weights, exploded["_node"]["feature"] == weights["feature"], "left")
+        weights = F.broadcast(weights)
+    keyed = instances.repartition(*key)
+    exploded = keyed.select(*key, F.posexplode("nodes").alias("_pos", "_node"))
+    joined = exploded.join(weights, exploded["_node"]["feature"] == weights["_feature"], "left")
     regrouped = (joined.groupBy(*key)
                  .agg(F.array_sort(F.collect_list(F.struct(
                      F.col("_pos"), F.col("_node")["field"].alias("field"),
-                     F.col("_node")["value"].alias("value"), F.col("w")))).alias("_t")))
+                     F.col("_node")["value"].alias("value"), F.col("_w").alias("w")))).alias("_t")))
     terms = F.transform("_t", lambda x: F.struct(x["field"].alias("field"),
                                                  x["value"].alias("value"), x["w"].alias("w")))
     with_terms = regrouped.select(*key, terms.alias("terms"))
-    return instances.join(with_terms, key, "left").withColumn(
-        "terms", F.coalesce(F.col("terms"), F.array().cast(with_terms.schema["terms"].dataType)))
+    empty = F.array().cast(with_terms.schema["terms"].dataType)
+    return keyed.join(with_terms, key, "left").withColumn("terms", F.coalesce(F.col("terms"), empty))
 
 
 def score(instances: DataFrame, model: DataFrame, key: list[str], normalize: bool = True,
