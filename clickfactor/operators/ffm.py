@@ -19,6 +19,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,12 +90,91 @@ def attach_weights(instances: DataFrame, model: DataFrame, key: list[str],
     return keyed.join(with_terms, key, "left").withColumn("terms", F.coalesce(F.col("terms"), empty))
 
 
+def batch_margins(fields: np.ndarray, values: np.ndarray, known: np.ndarray, weights: np.ndarray,
+                  lengths: np.ndarray, m: int, k: int, normalize: bool) -> np.ndarray:
+    """Margins of a batch of rows from their concatenated nodes, vectorized per row length.
+
+    ``weights`` holds each node's m x k latent matrix (zeros for unknown
+    features, flagged false in ``known``). Pairs whose feature is unknown or
+    whose field is out of range add nothing but still count in the norm.
+    """
+    out = np.zeros(len(lengths))
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    w = weights.reshape(-1, m, k)
+    for n in np.unique(lengths):
+        rows = np.nonzero(lengths == n)[0]
+        if n == 0:
+            continue
+        idx = offsets[rows][:, None] + np.arange(n)[None, :]
+        f, v, ok = fields[idx], values[idx], known[idx] & (fields[idx] < m) & (fields[idx] >= 0)
+        sq = (v * v).sum(axis=1)
+        if n >= 2:
+            ia, ib = np.triu_indices(n, 1)
+            fa, fb = np.clip(f[:, ia], 0, m - 1), np.clip(f[:, ib], 0, m - 1)
+            wa = w[idx[:, ia], fb]
+            wb = w[idx[:, ib], fa]
+            pair = (wa * wb).sum(axis=2) * v[:, ia] * v[:, ib] * (ok[:, ia] & ok[:, ib])
+            total = pair.sum(axis=1)
+        else:
+            total = np.zeros(len(rows))
+        if normalize:
+            total = np.where(sq > 0, total / np.where(sq > 0, sq, 1.0), 0.0)
+        out[rows] = total
+    return out
+
+
+def _concat(series: pd.Series, dtype) -> np.ndarray:
+    return np.concatenate(series.to_numpy()).astype(dtype)
+
+
+def margin_udf(m: int, k: int, normalize: bool = True):
+    """An Arrow-batched pandas UDF computing margins from node fields, values and weights."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+
+    def margins(fields: pd.Series, values: pd.Series, known: pd.Series, weights: pd.Series) -> pd.Series:
+        lengths = fields.map(len).to_numpy()
+        if lengths.sum() == 0:
+            return pd.Series(np.zeros(len(lengths)))
+        return pd.Series(batch_margins(_concat(fields, np.int64), _concat(values, np.float64),
+                                       _concat(known, bool), _concat(weights, np.float64), lengths, m, k,
+                                       normalize))
+
+    return F.pandas_udf(margins, T.DoubleType())
+
+
+def model_dims(model: DataFrame) -> tuple[int, int, int]:
+    """Row count, fields and factors of a model table, in one small job."""
+    row = model.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("w")).alias("m"),
+                    F.max(F.size(F.get(F.col("w"), 0))).alias("k")).first()
+    return int(row["n"]), int(row["m"] or 0), int(row["k"] or 0)
+
+
+def margin_column(terms: str, m: int, k: int, normalize: bool = True) -> Column:
+    """The margin of each row's ``terms`` via the vectorized UDF (JVM side flattens the weights)."""
+    zeros = F.array_repeat(F.lit(0.0), m * k)
+    fields = F.transform(terms, lambda x: x["field"])
+    values = F.transform(terms, lambda x: x["value"])
+    known = F.transform(terms, lambda x: x["w"].isNotNull())
+    weights = F.flatten(F.transform(terms, lambda x: F.coalesce(F.flatten(x["w"]), zeros)))
+    return margin_udf(m, k, normalize)(fields, values, known, weights)
+
+
 def score(instances: DataFrame, model: DataFrame, key: list[str], normalize: bool = True,
           broadcast_rows: int = BROADCAST_ROWS, model_rows: int | None = None,
-          width: int | None = None) -> DataFrame:
-    """Adds ``margin`` and ``pred`` = sigmoid(margin)."""
+          width: int | None = None, dims: tuple[int, int] | None = None) -> DataFrame:
+    """Adds ``margin`` and ``pred`` = sigmoid(margin).
+
+    ``dims`` = (m, k) when known; otherwise they are read from the model.
+    """
+    ship_package(instances.sparkSession)
+    if dims is None or model_rows is None:
+        n, m, k = model_dims(model)
+        model_rows = n if model_rows is None else model_rows
+        dims = (m, k) if dims is None else dims
     with_terms = attach_weights(instances, model, key, broadcast_rows, model_rows, width)
-    return (with_terms.withColumn("margin", X.margin(F.col("terms"), normalize))
+    return (with_terms.withColumn("margin", margin_column("terms", dims[0], dims[1], normalize))
             .withColumn("pred", X.sigmoid(F.col("margin"))).drop("terms"))
 
 
@@ -107,9 +187,11 @@ def keep_fields(instances: DataFrame, field_ids: list[int]) -> DataFrame:
 def field_subset_score(instances: DataFrame, model: DataFrame, key: list[str], field_ids: list[int],
                        broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Margin over the given fields only, normalized over those nodes, without the sigmoid."""
+    ship_package(instances.sparkSession)
+    n, m, k = model_dims(model)
     subset = keep_fields(instances, field_ids)
-    with_terms = attach_weights(subset, model, key, broadcast_rows)
-    return with_terms.withColumn("score", X.margin(F.col("terms"), True)).drop("terms", "nodes")
+    with_terms = attach_weights(subset, model, key, broadcast_rows, n)
+    return with_terms.withColumn("score", margin_column("terms", m, k, True)).drop("terms", "nodes")
 
 
 def field_interactions(instances: DataFrame, model: DataFrame, key: list[str],
