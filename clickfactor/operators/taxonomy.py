@@ -139,6 +139,11 @@ def category_agreement_ctr(impressions: DataFrame, edges: DataFrame) -> DataFram
             .withColumn("ctr", F.col("clicks") / F.col("impressions")))
 
 
+def same_category(df: DataFrame, u: str = "url_category_id", c: str = "kwd_category_id") -> DataFrame:
+    """Rows whose page and keyword categories are equal; NULL never matches."""
+    return df.where(F.col(u) == F.col(c))
+
+
 def name_to_id(categories: DataFrame) -> DataFrame:
     """Category path -> id; a path shared by several ids maps to the largest."""
     return categories.groupBy("category_name").agg(F.max("category_id").alias("category_id"))

@@ -198,3 +198,15 @@ def test_single_step_example(spark):
 def test_constant_loss():
     assert ffm.constant_loss(0.5) == pytest.approx(math.log(2))
     assert ffm.constant_loss(0.0) is None
+
+
+def test_small_row_helpers(spark):
+    df = spark.createDataFrame([(1, 1, None), (2, 3, "r"), (None, None, None), (5, 4, "q")],
+                               "url_category_id long, kwd_category_id long, referer string")
+    assert [r.url_category_id for r in taxonomy.same_category(df).collect()] == [1]
+    assert profiling.rows_missing(df, "referer").count() == 2
+    filled = profiling.fill_missing(df, {"referer": "", "kwd_category_id": -1}).collect()
+    assert [r.referer for r in filled] == ["", "r", "", "q"] and filled[2].kwd_category_id == -1
+    ordered = profiling.sort_rows(df, ["kwd_category_id"], [False]).collect()
+    assert [r.kwd_category_id for r in ordered] == [4, 3, 1, None]
+    assert [r.kwd_category_id for r in profiling.slice_rows(df, ["kwd_category_id"], 1, 3).collect()] == [3, 4]
