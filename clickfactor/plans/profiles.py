@@ -51,7 +51,7 @@ def position_ctr_by_template(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_visitors_per_domain(spark: SparkSession, folder: str) -> DataFrame:
     imp = Tables(spark, folder).impressions
-    return profiling.approx_distinct(imp, "domain_name", "visitor_id")
+    return profiling.approx_distinct(imp, "domain_name", "visitor_id", name="visitors")
 
 
 def approx_daily_impression_quantiles(spark: SparkSession, folder: str) -> DataFrame:
