@@ -11,11 +11,12 @@ Plan notes for large logs:
 * Valid clicks are aggregated per view *before* they meet the impressions
   (map-side partial aggregation), so the click side of every join is already
   reduced to one row per view.
-* The collapse shuffles impressions by ``view_id`` only; the aggregate and the
-  join with the per-view click counts then share that one exchange, so the
-  large side is shuffled once.
-* NULL views never carry ad clicks. They are kept apart and never collected,
-  because NULL can be one of the largest groups.
+* The collapse shuffles impressions with a view by ``view_id`` only; the
+  aggregate and the join with the per-view click counts then share that one
+  exchange, so the large side is shuffled once.
+* NULL views never carry ad clicks. Their rows are collapsed apart, hashed on
+  all their keys, and never collected, because NULL can be one of the
+  largest groups.
 """
 
 from __future__ import annotations
@@ -81,12 +82,13 @@ def clicked_views(clicks: DataFrame, click_status: DataFrame,
 
 
 def collapse_impressions(impressions: DataFrame, d1: int | None = None, d2: int | None = None,
-                         by_view: bool = True) -> DataFrame:
+                         by_view: bool = False) -> DataFrame:
     """One row per distinct impression: ``keyword_impression`` is 1, ``kwd_click`` sums clicks.
 
     Duplicate log rows count as one impression, while their keyword clicks add
     up. With ``by_view`` the shuffle is keyed by ``view_id`` alone, so a later
-    join on the view reuses it.
+    join on the view reuses it; only pass it for rows whose view is not NULL,
+    as all NULL-view rows would otherwise meet in one task.
     """
     rows = scan_hours(impressions, d1, d2).withColumn("stats_date", day_key("ts"))
     if by_view:
@@ -104,22 +106,24 @@ def clicks_per_view(counts: DataFrame) -> DataFrame:
             .agg(F.map_from_entries(F.collect_list(entry)).alias("_clicks")))
 
 
-def attribute_clicks(collapsed: DataFrame, counts: DataFrame) -> DataFrame:
+def attribute_clicks(collapsed: DataFrame, counts: DataFrame,
+                     collapsed_null: DataFrame | None = None) -> DataFrame:
     """Keep impressions of views with a valid click and add their ``ad_click`` count.
 
     A keyword shown at two positions of a view gets the full count at each.
     Rows with a NULL view are kept, with 0 ad clicks, when any valid click has
-    a NULL view.
+    a NULL view; they come from ``collapsed_null`` when given (collapsed apart
+    from the view-clustered rows), otherwise from ``collapsed``.
     """
     per_view = clicks_per_view(counts)
     cols = collapsed.columns
-    matched = (collapsed.join(per_view, "view_id", "inner")
+    matched = (collapsed.where(F.col("view_id").isNotNull()).join(per_view, "view_id", "inner")
                .withColumn("ad_click",
                            F.coalesce(F.try_element_at(F.col("_clicks"), F.col("kid")),
                                       F.lit(0)).cast("long"))
                .select(*cols, "ad_click"))
     null_clicked = counts.where(F.col("view_id").isNull()).select(F.col("view_id").alias("_v")).limit(1)
-    null_views = collapsed.where(F.col("view_id").isNull())
+    null_views = (collapsed if collapsed_null is None else collapsed_null).where(F.col("view_id").isNull())
     null_rows = (null_views.join(F.broadcast(null_clicked), null_views["view_id"].eqNullSafe(F.col("_v")),
                                  "left_semi")
                  .withColumn("ad_click", F.lit(0).cast("long"))
@@ -129,10 +133,18 @@ def attribute_clicks(collapsed: DataFrame, counts: DataFrame) -> DataFrame:
 
 def label_impressions(impressions: DataFrame, clicks: DataFrame, click_status: DataFrame,
                       d1: int | None = None, d2: int | None = None) -> DataFrame:
-    """Collapsed impressions of clicked views with their valid ad-click counts."""
-    collapsed = collapse_impressions(impressions, d1, d2)
+    """Collapsed impressions of clicked views with their valid ad-click counts.
+
+    Rows with a view are collapsed clustered by view (sharing the exchange
+    with the click join); NULL-view rows are collapsed on all their keys, so
+    no task receives the whole NULL group.
+    """
+    viewed = impressions.where(F.col("view_id").isNotNull())
+    unviewed = impressions.where(F.col("view_id").isNull())
+    collapsed = collapse_impressions(viewed, d1, d2, by_view=True)
+    collapsed_null = collapse_impressions(unviewed, d1, d2)
     counts = count_clicks(clicks, click_status, d1, d2)
-    return attribute_clicks(collapsed, counts)
+    return attribute_clicks(collapsed, counts, collapsed_null)
 
 
 def click_rate_by_position(labelled: DataFrame) -> DataFrame:
