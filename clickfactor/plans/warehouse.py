@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickfactor.operators import attribution as att
 from clickfactor.operators import enrichment as enr
-from clickfactor.session import work_dir
+from clickfactor.session import cut_lineage, work_dir
 from clickfactor.sources.store import overwrite_partitions, read_partitioned
 from clickfactor.sources.tables import Tables
 
@@ -24,11 +24,15 @@ LAST_DAY = 20260327
 
 
 def build_feature_table(t: Tables, d1: int, d2: int, chunks: int = enr.DEFAULT_CHUNKS,
-                        stats_d1: int | None = None, stats_d2: int | None = None) -> DataFrame:
+                        stats_d1: int | None = None, stats_d2: int | None = None,
+                        staged: bool = False) -> DataFrame:
     """The 33-column feature table for days ``d1..d2`` as one lazy plan.
 
     Statistics default to the same days; a separate range avoids leaking the
-    label period into the totals.
+    label period into the totals. The chunk numbers need per-domain counts of
+    the feature rows themselves; with ``staged`` the rows are written once to
+    the shared checkpoint folder (the staging table) so both uses read them
+    instead of computing the pipeline twice.
     """
     s1 = d1 if stats_d1 is None else stats_d1
     s2 = d2 if stats_d2 is None else stats_d2
@@ -38,13 +42,15 @@ def build_feature_table(t: Tables, d1: int, d2: int, chunks: int = enr.DEFAULT_C
     with_perf = enr.attach_performance(enriched, enr.page_totals(t.daily_stats, s1, s2),
                                        enr.keyword_totals(t.daily_stats, s1, s2))
     features = enr.regroup_features(with_perf)
+    if staged:
+        features = cut_lineage(features)
     return enr.assign_chunks(features, chunks).select(*enr.FEATURE_COLUMNS)
 
 
 def load_feature_table(t: Tables, path: str, d1: int, d2: int,
                        chunks: int = enr.DEFAULT_CHUNKS) -> DataFrame:
     """Writes the days' feature rows into ``path`` by chunk and returns the stored table."""
-    rows = build_feature_table(t, d1, d2, chunks)
+    rows = build_feature_table(t, d1, d2, chunks, staged=True)
     overwrite_partitions(rows, path, ["chunk_no"], spread=["view_id", "kid", "kwp"])
     spark = t.spark
     return read_partitioned(spark, path).select(*enr.FEATURE_COLUMNS)
