@@ -11,12 +11,12 @@ Plan notes for large logs:
 * Valid clicks are aggregated per view *before* they meet the impressions
   (map-side partial aggregation), so the click side of every join is already
   reduced to one row per view.
-* The collapse shuffles impressions with a view by ``view_id`` only; the
-  aggregate and the join with the per-view click counts then share that one
-  exchange, so the large side is shuffled once.
-* NULL views never carry ad clicks. Their rows are collapsed apart, hashed on
-  all their keys, and never collected, because NULL can be one of the
-  largest groups.
+* The collapse combines exact copies map-side (partial aggregation on all
+  keys) before its shuffle, so a group of copies never reaches one task
+  whole; the reduced rows then meet the per-view click counts in a join on
+  ``view_id``, where adaptive execution splits an oversized view.
+* NULL views never carry ad clicks. Their rows are collapsed apart and never
+  collected, because NULL can be one of the largest groups.
 """
 
 from __future__ import annotations
@@ -81,18 +81,14 @@ def clicked_views(clicks: DataFrame, click_status: DataFrame,
     return valid_clicks(clicks, click_status, d1, d2).select("view_id").distinct()
 
 
-def collapse_impressions(impressions: DataFrame, d1: int | None = None, d2: int | None = None,
-                         by_view: bool = False) -> DataFrame:
+def collapse_impressions(impressions: DataFrame, d1: int | None = None,
+                         d2: int | None = None) -> DataFrame:
     """One row per distinct impression: ``keyword_impression`` is 1, ``kwd_click`` sums clicks.
 
     Duplicate log rows count as one impression, while their keyword clicks add
-    up. With ``by_view`` the shuffle is keyed by ``view_id`` alone, so a later
-    join on the view reuses it; only pass it for rows whose view is not NULL,
-    as all NULL-view rows would otherwise meet in one task.
+    up; copies are combined map-side before the shuffle.
     """
     rows = scan_hours(impressions, d1, d2).withColumn("stats_date", day_key("ts"))
-    if by_view:
-        rows = rows.repartition("view_id")
     return (rows.groupBy(*COLLAPSE_KEYS)
             .agg(F.lit(1).cast("long").alias("keyword_impression"),
                  F.sum("is_keyword_clicked").cast("long").alias("kwd_click")))
@@ -135,13 +131,13 @@ def label_impressions(impressions: DataFrame, clicks: DataFrame, click_status: D
                       d1: int | None = None, d2: int | None = None) -> DataFrame:
     """Collapsed impressions of clicked views with their valid ad-click counts.
 
-    Rows with a view are collapsed clustered by view (sharing the exchange
-    with the click join); NULL-view rows are collapsed on all their keys, so
-    no task receives the whole NULL group.
+    Rows with and without a view are collapsed apart, each combining copies
+    map-side, so neither a large view nor the NULL group reaches one task
+    before it is reduced.
     """
     viewed = impressions.where(F.col("view_id").isNotNull())
     unviewed = impressions.where(F.col("view_id").isNull())
-    collapsed = collapse_impressions(viewed, d1, d2, by_view=True)
+    collapsed = collapse_impressions(viewed, d1, d2)
     collapsed_null = collapse_impressions(unviewed, d1, d2)
     counts = count_clicks(clicks, click_status, d1, d2)
     return attribute_clicks(collapsed, counts, collapsed_null)

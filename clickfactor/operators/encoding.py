@@ -44,12 +44,11 @@ BROADCAST_ENTRIES = 2_000_000
 def labelled_rows(impressions: DataFrame, clicks: DataFrame, click_status: DataFrame) -> DataFrame:
     """Distinct impression rows with a view, and ``label`` = 1 when a valid ad click exists.
 
-    The distinct rows are clustered by ``view_id`` and the clicked keywords are
-    collected per view (bounded by the keyword catalogue), so one exchange of
-    the impressions serves both the de-duplication and the label join.
+    Copies are combined map-side before the de-duplication shuffle; the
+    clicked keywords are collected per view (bounded by the keyword
+    catalogue) and joined on ``view_id``.
     """
-    rows = (impressions.where(F.col("view_id").isNotNull())
-            .repartition("view_id").dropDuplicates())
+    rows = impressions.where(F.col("view_id").isNotNull()).dropDuplicates()
     clicked = (valid_clicks(clicks, click_status)
                .where(F.col("view_id").isNotNull() & F.col("keyword_id").isNotNull())
                .groupBy("view_id").agg(F.collect_set("keyword_id").alias("_clicked")))
