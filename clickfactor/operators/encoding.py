@@ -3,10 +3,9 @@
 Dictionaries are tables, not driver-side maps: a field's values can grow with
 the data (pages, referrers), so ids come from ``dense_index`` over the
 distinct (field, value) pairs. When rows are encoded, each categorical field
-is joined with its own slice of the dictionary. A slice whose measured entry
-count is under ``broadcast_entries`` is broadcast; larger slices (pages,
-referrers at scale) are joined by shuffle, and adaptive execution splits the
-hottest keys.
+is joined with its own slice of the dictionary. A slice whose measured size
+is under ``broadcast_bytes`` is broadcast; larger slices (pages, referrers at
+scale) are joined by shuffle, and adaptive execution splits the hottest keys.
 """
 
 from __future__ import annotations
@@ -38,7 +37,8 @@ NODES = T.ArrayType(NODE)
 
 DICTIONARY_SCHEMA = "field string, field_id int, value string, feature_id long, is_numeric boolean"
 
-BROADCAST_ENTRIES = 2_000_000
+# Largest dictionary slice (in bytes of value text and ids) that is broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
 def labelled_rows(impressions: DataFrame, clicks: DataFrame, click_status: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def load_dictionaries(spark, path: str) -> Encoder:
 
 
 def encode(rows: DataFrame, encoder: Encoder, keep: list[str],
-           broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
+           broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``keep`` columns plus ``nodes``: one (field_id, feature_id, value) per non-NULL cell.
 
     Categorical cells give value 1.0; numeric cells give their value (zeros
@@ -150,9 +150,11 @@ def encode(rows: DataFrame, encoder: Encoder, keep: list[str],
     but forms no pair. Rows without nodes keep an empty array.
     """
     d = encoder.dictionary
-    sizes = {r["field_id"]: (r["n"], r["first"])
-             for r in d.groupBy("field_id").agg(F.count(F.lit(1)).alias("n"),
-                                                F.min("feature_id").alias("first")).collect()}
+    # One row per field: entry count, first id and bytes of the slice.
+    sizes = {r["field_id"]: (r["bytes"], r["first"])
+             for r in d.groupBy("field_id").agg(
+                 (F.count(F.lit(1)) * 16 + F.coalesce(F.sum(F.length("value")), F.lit(0))).alias("bytes"),
+                 F.min("feature_id").alias("first")).collect()}
     out = rows
     node_cols: list[Column] = []
     for i, f in enumerate(encoder.fields):
@@ -167,7 +169,7 @@ def encode(rows: DataFrame, encoder: Encoder, keep: list[str],
             continue
         slice_ = d.where(F.col("field_id") == F.lit(i)).select(
             F.col("value").alias(f"_v{i}"), F.col("feature_id").alias(f"_f{i}"))
-        if sizes.get(i, (0, None))[0] <= broadcast_entries:
+        if sizes.get(i, (0, None))[0] <= broadcast_bytes:
             slice_ = F.broadcast(slice_)
         out = out.join(slice_, F.col(f).cast("string") == F.col(f"_v{i}"), "left").drop(f"_v{i}")
         node_cols.append(F.when(F.col(f).isNotNull(), F.struct(

@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 from clickfactor.functions import ffm as X
 from clickfactor.session import ship_package
 
+# Largest model (in bytes of its weight arrays) that is broadcast for scoring.
+BROADCAST_BYTES = 64 << 20
 BROADCAST_ROWS = 1_000_000
 
 MODEL_SCHEMA = T.StructType([
@@ -161,18 +163,26 @@ def margin_column(terms: str, m: int, k: int, normalize: bool = True) -> Column:
     return margin_udf(m, k, normalize)(fields, values, known, weights)
 
 
+def broadcast_limit(m: int, k: int, limit_bytes: int = BROADCAST_BYTES) -> int:
+    """Most model rows whose weight arrays fit in ``limit_bytes``."""
+    return max(1, limit_bytes // (m * k * 8 + 64))
+
+
 def score(instances: DataFrame, model: DataFrame, key: list[str], normalize: bool = True,
-          broadcast_rows: int = BROADCAST_ROWS, model_rows: int | None = None,
+          broadcast_rows: int | None = None, model_rows: int | None = None,
           width: int | None = None, dims: tuple[int, int] | None = None) -> DataFrame:
     """Adds ``margin`` and ``pred`` = sigmoid(margin).
 
-    ``dims`` = (m, k) when known; otherwise they are read from the model.
+    ``dims`` = (m, k) when known; otherwise they are read from the model. The
+    model is broadcast only while its weights fit ``BROADCAST_BYTES``.
     """
     ship_package(instances.sparkSession)
     if dims is None or model_rows is None:
         n, m, k = model_dims(model)
         model_rows = n if model_rows is None else model_rows
         dims = (m, k) if dims is None else dims
+    if broadcast_rows is None:
+        broadcast_rows = broadcast_limit(*dims)
     with_terms = attach_weights(instances, model, key, broadcast_rows, model_rows, width)
     return (with_terms.withColumn("margin", margin_column("terms", dims[0], dims[1], normalize))
             .withColumn("pred", X.sigmoid(F.col("margin"))).drop("terms"))
@@ -190,7 +200,7 @@ def field_subset_score(instances: DataFrame, model: DataFrame, key: list[str], f
     ship_package(instances.sparkSession)
     n, m, k = model_dims(model)
     subset = keep_fields(instances, field_ids)
-    with_terms = attach_weights(subset, model, key, broadcast_rows, n)
+    with_terms = attach_weights(subset, model, key, min(broadcast_rows, broadcast_limit(m, k)), n)
     return with_terms.withColumn("score", margin_column("terms", m, k, True)).drop("terms", "nodes")
 
 
