@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfactor.llm import decontamination, mixing, page_text, toxicity, warc
+from clickfactor.llm import decontamination, mixing, ngram_join, page_text, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +32,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles have a Jaccard similarity of 0.85 or more."""
+    return ngram_join.near_duplicates(_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, sources weighing 1, 2, 3 in turn."""
     plan = mixing.systematic_copies(_table(spark, folder, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickfactor.session import work_dir
 
@@ -22,3 +23,8 @@ def open_folder(uri: str):
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(uri)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Marks narrow rows for broadcast if there are few; otherwise Spark plans the join by itself."""
+    return F.broadcast(df) if df.count() <= rows else df
