@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import store
-from clickfactor.llm.words import ngram_hashes, word_hashes
+from clickfactor.llm.storage import slices, store
+from clickfactor.llm.words import hash_texts, ngram_hashes, word_hashes
 from clickfactor.session import ship_package
 
 ITEMS_AT_ONCE = 100_000  # larger benchmarks take a pass over the documents for each so many items
@@ -61,6 +61,15 @@ def _passages(starts: np.ndarray, size: int, length: int) -> list[tuple[int, int
     return [(a, b) for a, b in out]
 
 
+def _grams(frame: pd.DataFrame, n: int) -> Iterator[tuple]:
+    """Each document's id, words and n-grams."""
+    ids = iter(frame["id"])
+    for hashes, bounds in hash_texts(frame["text"]):
+        own = ngram_hashes(hashes, n)
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            yield next(ids), hashes[low:high], own[low:max(low, high - n + 1)]
+
+
 def _gram_documents(texts: DataFrame, grams: np.ndarray, n: int) -> DataFrame:
     """``gram`` and the number of documents that have it."""
     shared = texts.sparkSession.sparkContext.broadcast(grams)
@@ -68,11 +77,14 @@ def _gram_documents(texts: DataFrame, grams: np.ndarray, n: int) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         counts = np.zeros(len(known), np.int64)
-        for frame in frames:
-            for text in frame["text"]:
-                own = ngram_hashes(word_hashes(text), n)
+        for frame in slices(frames):
+            for hashes, bounds in hash_texts(frame["text"]):
+                own = ngram_hashes(hashes, n)
                 at = np.searchsorted(known, own)
-                counts[np.unique(at[known[np.minimum(at, len(known) - 1)] == own])] += 1
+                hits = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == own)
+                doc = np.searchsorted(bounds, hits, "right") - 1
+                inside = hits + n <= bounds[doc + 1]
+                np.add.at(counts, np.unique(np.stack([doc[inside], at[hits[inside]]]), axis=1)[1], 1)
         yield pd.DataFrame({"gram": known.view(np.int64)[counts > 0], "docs": counts[counts > 0]})
 
     return texts.select("text").mapInPandas(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
@@ -117,11 +129,9 @@ def _find(rows: DataFrame, items: DataFrame, schema: str, params: Decontaminatio
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         (known, owner, place), items = shared.value
-        for frame in frames:
+        for frame in slices(frames):
             out = []
-            for doc, text in zip(frame["id"], frame["text"], strict=True):
-                document = word_hashes(text)
-                own = ngram_hashes(document, params.gram)
+            for doc, document, own in _grams(frame, params.gram):
                 low = np.searchsorted(known, own)
                 hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == own)
                 if not len(hits):

@@ -17,7 +17,7 @@ Null texts and texts without words have none and stay alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfactor.llm.components import components
-from clickfactor.llm.storage import broadcast_if_small, store
-from clickfactor.llm.words import mix, ngram_hashes, word_hashes
+from clickfactor.llm.storage import broadcast_if_small, slices, store
+from clickfactor.llm.words import hash_texts, mix, ngram_hashes
 from clickfactor.session import ship_package
 
 FREQUENT_SHARE = 500  # a shingle in one of so many documents is frequent
@@ -34,13 +34,18 @@ FREQUENT = 200_000  # frequent shingles that are told apart; only speed depends
 PARTNERS = 2000  # sets that one task compares with a set, about
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """The text's distinct shingles as sorted hashes."""
-    hashes = word_hashes(text)
-    if 0 < len(hashes) < words:
-        return mix(ngram_hashes(hashes, len(hashes)) + np.uint64(len(hashes)))
-    grams = np.sort(ngram_hashes(hashes, words))
-    return grams[np.diff(grams, prepend=~grams[:1]) != 0]
+def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles as sorted hashes."""
+    for hashes, bounds in hash_texts(texts):
+        grams = ngram_hashes(hashes, words)
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            if high - low >= words:
+                own = np.sort(grams[low:high - words + 1])
+                yield own[np.concatenate([[True], own[1:] != own[:-1]])]
+            elif high > low:
+                yield mix(ngram_hashes(hashes[low:high], high - low) + np.uint64(high - low))
+            else:
+                yield np.zeros(0, np.uint64)
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -53,9 +58,9 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     A shingle in one of ``FREQUENT_SHARE`` documents is that frequent in some batch, so all are found.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sets = [shingles(t, words) for t in frame["text"]]
-            yield pd.DataFrame({"key": frame["key"], "n": [len(s) for s in sets], "node": pd.array(
+        for frame in slices(frames):
+            sets = list(shingle_sets(frame["text"], words))
+            yield pd.DataFrame({"key": frame["key"].to_numpy(), "n": [len(s) for s in sets], "node": pd.array(
                 [_set_id(s) if len(s) else None for s in sets], "Int64"), "gram": pd.array([None] * len(sets), "Int64"), "docs": 0})
             grams, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, int))
             often = counts >= max(4, len(sets) // FREQUENT_SHARE)
@@ -84,14 +89,13 @@ def _firsts(docs: DataFrame, words: int, percent: int, order) -> DataFrame:
     """The shingles of each set of which similar sets must share one: shingle, set, set size, place."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         arrange, seen = _Order(order.value), set()
-        for frame in frames:
+        for frame in slices(frames):
             grams, nodes, sizes = [], [], []
-            for text in frame["text"]:
-                own = shingles(text, words)
+            for own in shingle_sets(frame["text"], words):
                 node = _set_id(own) if len(own) else None
                 if node is None or node in seen:
                     continue
-                if len(seen) < 1_000_000:
+                if len(seen) < 200_000:
                     seen.add(node)
                 grams.append(arrange(own)[:len(own) + percent * -len(own) // 100 + 1])
                 nodes.append(node)
@@ -133,12 +137,35 @@ def similar(grams: np.ndarray, others: list[np.ndarray], percent: int) -> list[b
     return out
 
 
+def _profile(grams: np.ndarray) -> bytes:
+    """How many of the shingles fall into each 256th of the hash range."""
+    return np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.int32).tobytes()
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Without the pairs whose profiles have too little in common for similar sets.
+
+    Sets share at most the smaller count of each range, so no similar pair is lost.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            x, y = (np.frombuffer(b"".join(frame[c]), np.int32).reshape(-1, 256).astype(np.int64) for c in "xy")
+            enough = (100 + percent) * np.minimum(x, y).sum(1) >= percent * (x.sum(1) + y.sum(1))
+            yield frame.loc[enough, ["a", "b"]]
+
+    first = broadcast_if_small(pairs).join(sets.select(F.col("node").alias("a"), F.col("profile").alias("x")), "a")
+    both = first.join(sets.select(F.col("node").alias("b"), F.col("profile").alias("y")), "b")
+    return store(both.select("a", "b", "x", "y").mapInPandas(run, "a long, b long"), "plausible-pairs")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar."""
+    pairs = _plausible(pairs, sets, percent)
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("parts"))
-    own = parts.join(sets, F.col("a") == F.col("node")).select(
+    pairs = broadcast_if_small(store(pairs.join(parts, "a"), "pairs"))
+    own = broadcast_if_small(parts).join(sets, F.col("a") == F.col("node")).select(
         "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("partner"), F.lit(0).cast("long").alias("b"), "grams")
-    others = pairs.join(parts, "a").join(sets, F.col("b") == F.col("node")).select(
+    others = pairs.join(sets, F.col("b") == F.col("node")).select(
         "a", F.pmod(F.hash("b"), F.col("parts")).alias("part"), F.lit(True).alias("partner"), "b", "grams")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,7 +203,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     firsts = store(_firsts(rows, words, percent, order), "first-shingles")
     several = firsts.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("gram")
-    met = store(firsts.join(several, "gram").distinct(), "shared-shingles")
+    several = broadcast_if_small(store(several, "shared-shingles"))
+    met = store(firsts.join(several, "gram").distinct(), "meetings")
 
     # The documents whose sets are compared, one for each set.
     chosen = members.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
@@ -184,10 +212,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     def as_paths(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         arrange = _Order(order.value)
-        for frame in frames:
-            yield pd.DataFrame({"node": frame["node"], "grams": [arrange(shingles(t, words))[::-1].tobytes() for t in frame["text"]]})
+        for frame in slices(frames):
+            sets = list(shingle_sets(frame["text"], words))
+            yield pd.DataFrame({"node": list(map(_set_id, sets)), "profile": list(map(_profile, sets)),
+                                "grams": [arrange(s)[::-1].tobytes() for s in sets]})
 
-    sets = store(rows.join(chosen, "key").select("node", "text").mapInPandas(as_paths, "node long, grams binary"), "paths").dropDuplicates(["node"])
+    sets = store(rows.join(chosen, "key").select("text").mapInPandas(as_paths, "node long, profile binary, grams binary"), "paths")
 
     hubs = met.groupBy("gram").agg(F.min(F.struct((F.col("place") / F.col("n")).alias("rare"), "node", "n", "place")).alias("hub")).select("gram", "hub.*")
     pairs = met.alias("x").join(hubs.alias("y"), "gram").where((F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)).select(

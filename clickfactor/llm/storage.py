@@ -1,7 +1,10 @@
-"""Intermediate tables and binary files in the shared folder."""
+"""Intermediate tables and binary files in the shared folder, and how tasks read them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,13 @@ def open_folder(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def slices(frames: Iterable[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The frames in smaller ones, so that a task's working memory stays small."""
+    for frame in frames:
+        for start in range(0, len(frame), rows):
+            yield frame.iloc[start:start + rows]
+
+
 def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     """Marks narrow rows for broadcast if there are few; otherwise Spark plans the join by itself."""
     return F.broadcast(df) if df.count() <= rows else df

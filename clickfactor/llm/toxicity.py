@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickfactor.llm.storage import slices
 from clickfactor.session import ship_package
 
 BATCH_WORDS = 200_000  # words split before their values are looked up
@@ -210,7 +211,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str =
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(*shared.value, params)
-        for frame in frames:
+        for frame in slices(frames):
             yield pd.DataFrame({key: frame["k"], "score": scorer(frame["t"])})
 
     kind = docs.select(key).schema[0].dataType.simpleString()

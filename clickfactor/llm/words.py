@@ -6,9 +6,11 @@ characters 9 to 13; the letters A to Z count as a to z.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
-BLOCK = 1 << 20  # bytes hashed at once; longer texts are cut between words
+BLOCK = 1 << 17  # bytes hashed at once; longer texts are cut between words
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -56,20 +58,44 @@ def _blocks(data: np.ndarray):
     yield data[start:]
 
 
+def _hash_block(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of the bytes, and where the words start."""
+    edge = np.diff(_SPACES[block].view(np.int8), prepend=np.int8(1), append=np.int8(1))
+    starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+    powers, inverses = _power_tables(len(block))
+    sums = np.zeros(len(block) + 1, np.uint64)
+    np.cumsum(_CODES[block] * powers[:len(block)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts]), starts
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash for each word of the text, in order."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    out = []
-    for block in _blocks(data):
-        edge = np.diff(_SPACES[block].view(np.int8), prepend=np.int8(1), append=np.int8(1))
-        starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-        if not len(starts):
-            continue
-        powers, inverses = _power_tables(len(block))
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_CODES[block] * powers[:len(block)], out=sums[1:])
-        out.append(mix((sums[ends] - sums[starts]) * inverses[starts]))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    return np.concatenate([_hash_block(block)[0] for block in _blocks(data)])
+
+
+def hash_texts(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of many texts, in groups: those of text k of a group lie between bounds k and k + 1."""
+    waiting: list[bytes] = []
+    size = 0
+
+    def group() -> tuple[np.ndarray, np.ndarray]:
+        hashes, starts = _hash_block(np.frombuffer(b" ".join(waiting), np.uint8))
+        return hashes, np.searchsorted(starts, np.cumsum([0, *(len(w) + 1 for w in waiting)]))
+
+    for text in texts:
+        data = (text or "").encode("utf-8", "surrogatepass")
+        if waiting and size + len(data) > BLOCK:
+            yield group()
+            waiting, size = [], 0
+        if len(data) > BLOCK:
+            hashes = word_hashes(text)
+            yield hashes, np.array([0, len(hashes)])
+        else:
+            waiting.append(data)
+            size += len(data) + 1
+    if waiting:
+        yield group()
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
