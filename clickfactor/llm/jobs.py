@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfactor.llm import decontamination, mixing, ngram_join, page_text, toxicity, warc
+from clickfactor.llm import decontamination, mixing, neighbours, ngram_join, page_text, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item and the place."""
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector id."""
+    rows = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(rows, rows.where(F.col("id") % 20 == 0), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -31,6 +31,7 @@ from clickfactor.session import ship_package
 
 FREQUENT_SHARE = 500  # a shingle in one of so many documents is frequent
 FREQUENT = 200_000  # frequent shingles that are told apart; only speed depends on it
+MANY = 65535  # the highest count in a profile; pairs that reach it are compared in full
 PARTNERS = 2000  # sets that one task compares with a set, about
 
 
@@ -138,8 +139,9 @@ def similar(grams: np.ndarray, others: list[np.ndarray], percent: int) -> list[b
 
 
 def _profile(grams: np.ndarray) -> bytes:
-    """How many of the shingles fall into each 256th of the hash range."""
-    return np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.int32).tobytes()
+    """How many of the shingles fall into each 256th of the hash range, at most ``MANY``."""
+    counts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256)
+    return np.minimum(counts, MANY).astype(np.uint16).tobytes()
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,9 +151,9 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            x, y = (np.frombuffer(b"".join(frame[c]), np.int32).reshape(-1, 256).astype(np.int64) for c in "xy")
+            x, y = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(-1, 256).astype(np.int64) for c in "xy")
             enough = (100 + percent) * np.minimum(x, y).sum(1) >= percent * (x.sum(1) + y.sum(1))
-            yield frame.loc[enough, ["a", "b"]]
+            yield frame.loc[enough | (np.maximum(x, y).max(1) == MANY), ["a", "b"]]
 
     first = broadcast_if_small(pairs).join(sets.select(F.col("node").alias("a"), F.col("profile").alias("x")), "a")
     both = first.join(sets.select(F.col("node").alias("b"), F.col("profile").alias("y")), "b")
@@ -225,10 +227,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     pairs = store(pairs, "first-pairs")
     links = store(_linked(pairs, sets, percent), "first-links")
 
-    groups = components(links)
+    groups = broadcast_if_small(components(links))
     placed = store(met.join(groups, "node", "left").select("gram", "node", "n", "place", F.coalesce("component", "node").alias("component")), "grouped")
     split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    apart = placed.join(split, "gram", "left_semi")
+    apart = placed.join(broadcast_if_small(store(split, "split-shingles")), "gram", "left_semi")
     across = apart.alias("x").join(apart.alias("y"), "gram").where(
         (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
     more = store(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "more-pairs")
