@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfactor.llm import decontamination, mixing, neighbours, ngram_join, page_text, toxicity, warc
+from clickfactor.llm import decontamination, language_model, mixing, neighbours, ngram_join, page_text, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = neighbours.nearest(rows, rows.where(F.col("id") % 20 == 0), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document; fold 2 of 7 is held out of the counts."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold("doc_id", 7) == 2
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
