@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import slices, store
+from clickfactor.llm.storage import broadcast_if_small, slices, store
 from clickfactor.llm.words import hash_texts, ngram_hashes, word_hashes
 from clickfactor.session import ship_package
 
@@ -158,4 +158,4 @@ def _find(rows: DataFrame, items: DataFrame, schema: str, params: Decontaminatio
 def remove_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The documents that contain no item, with all their columns."""
     found = store(find_items(docs, items, key, **options).select(F.col(key).alias("_found")).distinct(), "contaminated")
-    return docs.join(found, F.col(key) == F.col("_found"), "left_anti")
+    return docs.join(broadcast_if_small(found), F.col(key) == F.col("_found"), "left_anti")

@@ -17,11 +17,11 @@ def _fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
-    """A model of ``labels.toxic`` from all folds but fold 0 of 5."""
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> toxicity.ToxicityModel:
+    """A model of ``labels.toxic`` from all folds but fold 0 of 5, over the given or all documents."""
     labels = _table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     labels = labels.where((_fold("id", 5) != 0) & F.col("label").isNotNull()).dropDuplicates(["id"])
-    texts = _table(spark, folder, "documents").select("doc_id", "text")
+    texts = (_table(spark, folder, "documents") if docs is None else docs).select("doc_id", "text")
     return toxicity.fit(texts, labels)
 
 

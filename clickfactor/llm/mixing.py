@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickfactor.llm.storage import store
 from clickfactor.session import cut_lineage
 
 
@@ -81,7 +82,11 @@ def systematic_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def mix(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix: all columns, each row as often as its copies, numbered by ``copy`` from 1."""
-    copies = systematic_copies(docs, key, **options).where(F.col("copies") > 0).select(F.col(key).alias("_key"), "copies")
-    taken = docs.join(copies, F.col(key) == F.col("_key"))
-    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """The documents of the mix: each row as often as its copies, numbered by ``copy`` from 1.
+
+    All columns stay, but for one already named ``copy``.
+    """
+    copies = systematic_copies(docs, key, **options).where("copies > 0").select(
+        F.col(key).alias("_key"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_copies")).dropDuplicates(["_key"])
+    taken = docs.join(store(copies, "copies"), F.col(key) == F.col("_key"))
+    return taken.select(*[docs[c] for c in docs.columns if c != "copy"], F.explode("_copies").alias("copy"))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import slices
+from clickfactor.llm.storage import broadcast_if_small, slices, store
 from clickfactor.session import ship_package
 
 BATCH_WORDS = 200_000  # words split before their values are looked up
@@ -216,3 +216,9 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str =
 
     kind = docs.select(key).schema[0].dataType.simpleString()
     return docs.select(F.col(key).alias("k"), F.col(text).alias("t")).mapInPandas(run, f"`{key}` {kind}, score double")
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id", least: float = 0.5) -> DataFrame:
+    """The documents that score below ``least``, with all their columns. Rows of one key go together."""
+    toxic = store(score(docs, model, text, key).where(F.col("score") >= least).select(F.col(key).alias("_toxic")).distinct(), "toxic")
+    return docs.join(broadcast_if_small(toxic), F.col(key) == F.col("_toxic"), "left_anti")
