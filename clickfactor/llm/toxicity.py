@@ -29,8 +29,8 @@ CACHED_WORDS = 400_000  # words whose values a task remembers before it starts a
 
 @dataclass(frozen=True)
 class ToxicityParams:
-    per_label: int = 3000  # labelled texts sampled for each label
-    sample_chars: int = 20_000_000  # characters of the sample, at most
+    per_label: int = 2500  # labelled texts sampled for each label
+    sample_chars: int = 14_000_000  # characters of the sample, at most
     buckets: int = 1 << 18  # vectors shared by the hashed character n-grams
     dim: int = 8
     shortest: int = 3
@@ -58,7 +58,7 @@ def _subwords(text: str, params: ToxicityParams) -> tuple[np.ndarray, np.ndarray
     """Buckets of the character n-grams of words parted by one space, the word of each, and the number of words."""
     chars = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     gap = chars == 32
-    word = np.cumsum(gap[:-1] & ~gap[1:]) - 1  # of the character after each position
+    word = np.cumsum(gap[:-1] & ~gap[1:], dtype=np.int32) - np.int32(1)  # of the character after each position
     grams, words = [], []
     hashed, inside = chars.copy(), np.ones(len(chars), bool)
     for n in range(2, params.longest + 1):
@@ -127,7 +127,7 @@ def train(texts: list[str | None], labels: np.ndarray, params: ToxicityParams =
     The first steps average whole texts instead, which tells toxic words from others.
     """
     ids: dict[str, int] = {}
-    docs = [np.fromiter((ids.setdefault(w, len(ids)) for w in (t or "").lower().split()), np.int64) for t in texts]
+    docs = [np.fromiter((ids.setdefault(w, len(ids)) for w in (t or "").lower().split()), np.int32) for t in texts]
     keep = [k for k, d in enumerate(docs) if len(d)]
     rng = np.random.default_rng(params.seed)
     vectors = rng.normal(0, 0.1, (params.buckets, params.dim))
@@ -138,16 +138,16 @@ def train(texts: list[str | None], labels: np.ndarray, params: ToxicityParams =
     labels = np.asarray(labels, float)[keep]
     docs = [docs[k] for k in keep]
     grams, owner, count = _subwords(" ".join(ids), params)
-    assert count == len(ids)
     share = 1 / np.maximum(np.bincount(owner, minlength=count), 1)
-    tokens = np.concatenate(docs)
     lengths = np.array([len(d) for d in docs])
+    tokens = np.concatenate(docs)
+    del ids, docs
     first = np.cumsum(lengths) - lengths
     width = np.minimum(lengths, params.passage)
     # Passages may not cross into the next text.
-    widths = np.repeat(width, lengths)
-    room = np.repeat(first + lengths, lengths) - np.arange(len(tokens)) >= widths
-    last = np.minimum(np.arange(len(tokens)) + widths, len(tokens))
+    places, widths = np.arange(len(tokens), dtype=np.int32), np.repeat(width.astype(np.int32), lengths)
+    room = np.repeat((first + lengths).astype(np.int32), lengths) - places >= widths
+    last = np.minimum(places + widths, np.int32(len(tokens)))
     weight = np.where(labels > 0, (1 - params.clean_weight) / max(labels.sum(), 1),
                       params.clean_weight / max((1 - labels).sum(), 1))
     state = [(np.zeros_like(x), np.zeros_like(x)) for x in (vectors, softmax, bias)]
@@ -159,7 +159,7 @@ def train(texts: list[str | None], labels: np.ndarray, params: ToxicityParams =
         if step <= warm:
             begin, end = first, first + lengths
         else:
-            means = np.where(room, (sums[last] - sums[:-1]) / widths, -np.inf)
+            means = np.where(room, ((sums[last] - sums[:-1]) / widths).astype(np.float32), np.float32(-np.inf))
             best = np.maximum.reduceat(means, first)
             hit = np.flatnonzero(means == np.repeat(best, lengths))
             begin = hit[np.searchsorted(hit, first)]
