@@ -29,8 +29,10 @@ def in_hour_range(ts: str, d1: int, d2: int) -> Column:
 def hour_number(ts: Column | str) -> Column:
     """Calendar hours since the epoch of a ``yyyyMMddHH`` key (NULL if it is not a valid hour)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    stamp = F.try_to_timestamp(c.cast("string"), F.lit("yyyyMMddHH"))
-    return F.floor(F.unix_seconds(stamp) / F.lit(3600)).cast("long")
+    text = c.cast("string")
+    day, hour = F.try_to_date(F.substring(text, 1, 8), "yyyyMMdd"), F.substring(text, 9, 2).try_cast("int")
+    # Days and hours are counted apart, so that no time zone plays a part.
+    return F.when((F.length(text) == 10) & hour.between(0, 23), F.unix_date(day).cast("long") * 24 + hour)
 
 
 def lookup_key(*cols: Column | str) -> Column:

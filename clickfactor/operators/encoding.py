@@ -195,10 +195,14 @@ def instance_scale(nodes: str = "nodes", normalize: bool = True) -> Column:
     return F.when(sq > 0, F.lit(1.0) / sq)
 
 
+# Feature id that stands in text for a value missing from the dictionaries.
+UNSEEN = -1
+
+
 def sparse_lines(instances: DataFrame) -> DataFrame:
-    """``label field:feature:value ...`` text lines (value printed as a double)."""
+    """``label field:feature:value ...`` text lines (value printed as a double; feature -1: an unseen value)."""
     tokens = F.transform("nodes", lambda x: F.concat_ws(
-        ":", x["field"].cast("string"), x["feature"].cast("string"), x["value"].cast("string")))
+        ":", x["field"].cast("string"), F.coalesce(x["feature"], F.lit(UNSEEN)).cast("string"), x["value"].cast("string")))
     return instances.select(F.concat_ws(" ", F.col("label").cast("string"),
                                         F.array_join(tokens, " ")).alias("value"))
 
@@ -210,9 +214,9 @@ def write_sparse_text(instances: DataFrame, path: str) -> None:
 def parse_sparse_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """Parses sparse text lines (split on spaces or tabs); a label >= 1 is positive."""
     tokens = F.filter(F.split(F.col(col), r"[ \t]+"), lambda t: t != "")
-    parts = F.transform(F.slice(tokens, 2, 1 << 20), lambda t: F.split(t, ":"))
+    parts = F.transform(F.filter(tokens, lambda t, i: i > 0), lambda t: F.split(t, ":"))
     nodes = F.transform(parts, lambda p: F.struct(
-        F.get(p, 0).try_cast("int").alias("field"), F.get(p, 1).try_cast("long").alias("feature"),
+        F.get(p, 0).try_cast("int").alias("field"), F.nullif(F.get(p, 1).try_cast("long"), F.lit(UNSEEN)).alias("feature"),
         F.get(p, 2).try_cast("double").alias("value")))
     return lines.select(
         F.when(F.get(tokens, 0).try_cast("double") >= 1, 1).otherwise(0).cast("int").alias("label"),

@@ -99,7 +99,7 @@ def resolve_url_category(df: DataFrame, url_categories: DataFrame, categories: D
     """Adds ``url_category``: the name of each mapped category of the page, else of the logged id.
 
     A page with several mapped categories yields one row per distinct name, as
-    the warehouse lookup does.
+    the warehouse lookup does. The logged id's names count only for unmapped pages.
     """
     per_page = page_category_names(url_categories, categories)
     if not keep_id:
@@ -107,7 +107,7 @@ def resolve_url_category(df: DataFrame, url_categories: DataFrame, categories: D
     names = F.broadcast(category_names(categories).select(
         F.col("category_id").alias("_logged_id"), F.col("category_name").alias("_logged_name")))
     out = (df.join(per_page, "canonical_url_hash", "left")
-           .join(names, F.col("url_category_id") == F.col("_logged_id"), "left")
+           .join(names, F.col("_mapped").isNull() & (F.col("url_category_id") == F.col("_logged_id")), "left")
            .withColumn("url_category",
                        F.when(F.col("_mapped"), F.col("_mapped_name"))
                        .otherwise(F.col("_logged_name"))))

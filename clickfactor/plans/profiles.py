@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickfactor.functions.columns import confidence_class, ratio, valid_category
 from clickfactor.operators import audits, profiling
 from clickfactor.operators.enrichment import domain_chunks, stats_totals
-from clickfactor.session import work_dir
-from clickfactor.sources.store import read_delimited, write_delimited
+from clickfactor.session import cut_lineage, work_dir
+from clickfactor.sources.store import CORRUPT, read_delimited, write_delimited
 from clickfactor.sources.tables import IMPRESSION_COLUMNS, Tables
 
 # Impression-support threshold of the extract and the minimum-support filter.
@@ -187,9 +188,10 @@ def domain_chunk_extract(spark: SparkSession, folder: str) -> DataFrame:
     domain, chunk = largest_domain(t)
     path = os.path.join(work_dir(spark, "extract"), "slice")
     extract_slice(t, chunk, domain, path=path)
-    return spark.read.option("sep", "~").schema(
+    schema = T.StructType.fromDDL(
         "view_id string, kid bigint, kwp bigint, ts bigint, canonical_url_hash string, "
-        "domain_name string, url_tot_imp double, kwd_tot_imp double, chunk_no bigint").csv(path)
+        "domain_name string, url_tot_imp double, kwd_tot_imp double, chunk_no bigint")
+    return read_delimited(spark, path, schema).drop(CORRUPT)
 
 
 def text_roundtrip(df: DataFrame, path: str, sep: str = "~") -> tuple[DataFrame, DataFrame]:
@@ -198,13 +200,11 @@ def text_roundtrip(df: DataFrame, path: str, sep: str = "~") -> tuple[DataFrame,
     Returns the rows read back (malformed lines dropped) and a one-row count of
     the malformed lines.
     """
-    spark = df.sparkSession
     write_delimited(df, path, sep=sep)
-    rows = read_delimited(spark, path, df.schema, sep=sep)
-    corrupt = df.schema.add("_corrupt", "string")
-    checked = (spark.read.schema(corrupt).option("sep", sep).option("mode", "PERMISSIVE")
-               .option("nullValue", "").option("columnNameOfCorruptRecord", "_corrupt").csv(path))
-    malformed = checked.agg(F.count_if(F.col("_corrupt").isNotNull()).alias("malformed"))
+    # Stored with all columns, so that a line is judged whole whatever is selected later.
+    read = cut_lineage(read_delimited(df.sparkSession, path, df.schema, sep=sep))
+    rows = read.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    malformed = read.agg(F.count(CORRUPT).alias("malformed"))
     return rows, malformed
 
 

@@ -37,7 +37,7 @@ WITH valid AS (
         AND b.keyword_position_id = l.kwp
   LEFT JOIN mapped_pages mp ON mp.canonical_url_hash = l.canonical_url_hash
   LEFT JOIN mapped m ON m.canonical_url_hash = l.canonical_url_hash
-  LEFT JOIN names ln ON ln.category_id = l.url_category_id
+  LEFT JOIN names ln ON ln.category_id = l.url_category_id AND mp.canonical_url_hash IS NULL
 ), up AS (
   SELECT canonical_hash, sum(scaled_impression) AS imp, sum(conversion) AS conv, sum(revenue) AS rev
   FROM daily_stats WHERE stats_day BETWEEN 20260302 AND 20260327 GROUP BY canonical_hash

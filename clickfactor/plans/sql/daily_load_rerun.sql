@@ -38,7 +38,7 @@ WITH valid_a AS (
         AND b.keyword_position_id = l.kwp
   LEFT JOIN mapped_pages_a mp ON mp.canonical_url_hash = l.canonical_url_hash
   LEFT JOIN mapped_a m ON m.canonical_url_hash = l.canonical_url_hash
-  LEFT JOIN names_a ln ON ln.category_id = l.url_category_id
+  LEFT JOIN names_a ln ON ln.category_id = l.url_category_id AND mp.canonical_url_hash IS NULL
 ), up_a AS (
   SELECT canonical_hash, sum(scaled_impression) AS imp, sum(conversion) AS conv, sum(revenue) AS rev
   FROM daily_stats WHERE stats_day BETWEEN 20260301 AND 20260310 GROUP BY canonical_hash
@@ -106,7 +106,7 @@ valid_b AS (
         AND b.keyword_position_id = l.kwp
   LEFT JOIN mapped_pages_b mp ON mp.canonical_url_hash = l.canonical_url_hash
   LEFT JOIN mapped_b m ON m.canonical_url_hash = l.canonical_url_hash
-  LEFT JOIN names_b ln ON ln.category_id = l.url_category_id
+  LEFT JOIN names_b ln ON ln.category_id = l.url_category_id AND mp.canonical_url_hash IS NULL
 ), up_b AS (
   SELECT canonical_hash, sum(scaled_impression) AS imp, sum(conversion) AS conv, sum(revenue) AS rev
   FROM daily_stats WHERE stats_day BETWEEN 20260302 AND 20260327 GROUP BY canonical_hash

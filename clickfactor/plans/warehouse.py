@@ -11,6 +11,7 @@ folder of source tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickfactor.operators import attribution as att
 from clickfactor.operators import enrichment as enr
@@ -18,9 +19,11 @@ from clickfactor.session import cut_lineage, work_dir
 from clickfactor.sources.store import overwrite_partitions, read_partitioned
 from clickfactor.sources.tables import Tables
 
-# Default day range of the range-bounded jobs: the log span without its first and last day.
+# Default day range of the range-bounded jobs.
 FIRST_DAY = 20260302
 LAST_DAY = 20260327
+# Bounds that no day key lies outside of.
+ALL_DAYS = (0, 99_999_999)
 
 
 def build_feature_table(t: Tables, d1: int, d2: int, chunks: int = enr.DEFAULT_CHUNKS,
@@ -53,7 +56,9 @@ def load_feature_table(t: Tables, path: str, d1: int, d2: int,
     rows = build_feature_table(t, d1, d2, chunks, staged=True)
     overwrite_partitions(rows, path, ["chunk_no"], spread=["view_id", "kid", "kwp"])
     spark = t.spark
-    return read_partitioned(spark, path).select(*enr.FEATURE_COLUMNS)
+    stored = read_partitioned(spark, path)
+    # Partition values come back as the narrowest type that fits.
+    return stored.withColumn("chunk_no", F.col("chunk_no").cast("long")).select(*enr.FEATURE_COLUMNS)
 
 
 # Named jobs over a folder of source tables.

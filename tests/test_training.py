@@ -73,7 +73,7 @@ def test_training_beats_constant_predictor_and_resumes(spark, tmp_path):
     valid = data.where(F.col("row_id") >= 2400)
     model0 = ffm.init_model(spark, 12, 2, 4, 7)
     store = str(tmp_path / "store")
-    params = TrainParams(epochs=2, rows_per_shard=800, eta=0.2)
+    params = TrainParams(epochs=2, shards=3, eta=0.2)
     _, first, _ = train(train_rows, model0, 2, params, store, valid)
     params.epochs = 4
     model, history, kept = train(train_rows, model0, 2, params, store, valid)
@@ -92,7 +92,7 @@ def test_early_stop_keeps_previous_epoch(spark, tmp_path):
     train_rows = data.where(F.col("row_id") < 1000)
     valid = data.where(F.col("row_id") >= 1000)
     model0 = ffm.init_model(spark, 12, 2, 4, 7)
-    params = TrainParams(epochs=15, rows_per_shard=500, eta=0.5, auto_stop=True)
+    params = TrainParams(epochs=15, shards=4, eta=0.5, auto_stop=True)
     model, history, kept = train(train_rows, model0, 2, params, str(tmp_path / "s"), valid)
     losses = [h["valid_loss"] for h in history]
     if kept < len(history):
