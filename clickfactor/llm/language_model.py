@@ -27,7 +27,7 @@ from clickfactor.llm.words import hash_texts, mix
 from clickfactor.session import ship_package, work_dir
 
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
-COUNTED_AT_ONCE = 2_000_000  # tokens that a task counts before it hands the counts on
+COUNTED_AT_ONCE = 1_000_000  # tokens that a task counts before it hands the counts on
 STEPS = 4096  # quantised logarithms to each power of ten
 
 
@@ -35,7 +35,7 @@ STEPS = 4096  # quantised logarithms to each power of ten
 class LanguageModelParams:
     discount: float = 0.75
     least_pairs: int = 2  # rarer word pairs are left to the single words
-    shard_tokens: int = 4_000_000  # training tokens for each shard, about
+    shard_tokens: int = 1_500_000  # training tokens for each shard, about
 
 
 @dataclass(frozen=True)
@@ -110,6 +110,12 @@ def _tokens(texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(hashes, bounds[1:], END), bounds[:-1] + np.arange(len(bounds) - 1)
 
 
+def _joined(groups: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of tokens as one."""
+    offsets = np.cumsum([0, *(len(t) for t, _ in groups)])
+    return np.concatenate([t for t, _ in groups]), np.concatenate([s + o for (_, s), o in zip(groups, offsets[:-1], strict=True)])
+
+
 def _sums(keys: tuple[np.ndarray, ...], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Distinct keys in order, and the sum of the values of each."""
     order = np.lexsort(keys[::-1])
@@ -152,29 +158,30 @@ def fit(texts: DataFrame, text: str = "text", params: LanguageModelParams = Lang
     size = texts.agg(F.sum(F.length(text))).head()[0] or 0
     shards = max(1, round(size / 6 / params.shard_tokens))  # about six characters to a word
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        befores, words, held = [], [], 0
-
-        def flush() -> Iterator[pd.DataFrame]:
-            before, word = np.concatenate(befores), np.concatenate(words)
-            (one,), counts = _sums((word,), np.ones(len(word), np.int64))
-            yield _pack(1, _shard(one, shards), one, one, counts)
-            inner = before != END
-            (first, second), counts = _sums((before[inner], word[inner]), np.ones(inner.sum(), np.int64))
-            yield _pack(2, _shard(_pair(first, second), shards), first, second, counts)
-
-        for frame in slices(frames):
-            for tokens, _ in _tokens(frame["text"]):
-                befores.append(np.concatenate([[END], tokens[:-1]]))
-                words.append(tokens)
-                held += len(tokens)
-            if held > COUNTED_AT_ONCE:
-                yield from flush()
-                befores, words, held = [], [], 0
-        if held:
-            yield from flush()
-
-    counted = store(texts.select(F.col(text).alias("text")).mapInPandas(count, PACKED), "word-counts")
+    def counts_of(level: int) -> DataFrame:
+        def count(tokens: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+            if level == 1:
+                (word,), amount = _sums((tokens,), np.ones(len(tokens), np.int64))
+                return _pack(1, _shard(word, shards), word, word, amount)
+            inner = np.ones(len(tokens), bool)
+            inner[starts] = False
+            at = np.flatnonzero(inner)
+            (first, second), amount = _sums((tokens[at - 1], tokens[at]), np.ones(len(at), np.int64))
+            return _pack(2, _shard(_pair(first, second), shards), first, second, amount)
+
+        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            waiting, held = [], 0
+            for frame in slices(frames, 200):
+                for group in _tokens(frame["text"]):
+                    waiting.append(group)
+                    held += len(group[0])
+                if held > COUNTED_AT_ONCE:
+                    yield count(*_joined(waiting))
+                    waiting, held = [], 0
+            if waiting:
+                yield count(*_joined(waiting))
+
+        return texts.select(F.col(text).alias("text")).mapInPandas(run, PACKED)
 
     def build_pairs(frame: pd.DataFrame) -> pd.DataFrame:
         first, second, amount = _unpack(frame)
@@ -191,7 +198,7 @@ def fit(texts: DataFrame, text: str = "text", params: LanguageModelParams = Lang
         out["file"] = f"{frame['shard'].iloc[0]}!{name}"
         return out
 
-    built = store(counted.where("level = 2").groupBy("shard").applyInPandas(build_pairs, f"file string, {PACKED}"), "pair-level")
+    built = store(counts_of(2).groupBy("shard").applyInPandas(build_pairs, f"file string, {PACKED}"), "pair-level")
 
     def build_words(frame: pd.DataFrame) -> pd.DataFrame:
         word, _, amount = _unpack(frame[frame["level"] == 1])
@@ -202,7 +209,7 @@ def fit(texts: DataFrame, text: str = "text", params: LanguageModelParams = Lang
         name = _write(folder, {"words": word, "counts": amount.astype(np.uint32 if amount.max() < 1 << 32 else np.uint64), "free": free})
         return pd.DataFrame({"file": [f"{frame['shard'].iloc[0]}!{name}"], "tokens": [amount.sum()], "distinct": [len(word)]})
 
-    words = store(counted.where("level = 1").unionByName(built.drop("file")).groupBy("shard").applyInPandas(
+    words = store(counts_of(1).unionByName(built.drop("file")).groupBy("shard").applyInPandas(
         build_words, "file string, tokens long, distinct long"), "word-level").collect()
     names = [[""] * shards, [""] * shards]
     for level, rows in enumerate((words, built.select("file").distinct().collect())):  # one file for each shard
@@ -287,10 +294,7 @@ def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie = Trie(model)
         for frame in slices(frames):
-            groups = list(_tokens(frame["text"]))
-            tokens = np.concatenate([t for t, _ in groups])
-            offsets = np.cumsum([0, *(len(t) for t, _ in groups)])
-            starts = np.concatenate([s + o for (_, s), o in zip(groups, offsets[:-1], strict=True)])
+            tokens, starts = _joined(list(_tokens(frame["text"])))
             known, base, own = trie.score(tokens, starts)
             yield pd.DataFrame({"key": frame["key"].to_numpy(), "n_tokens": np.diff(starts, append=len(tokens)),
                                 "n_known": known, "base_score": base, "score": own})
