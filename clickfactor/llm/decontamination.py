@@ -19,9 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import broadcast_if_small, slices, store
+from clickfactor.llm.storage import broadcast_if_small, prepare_workers, slices, store
 from clickfactor.llm.words import hash_texts, ngram_hashes, word_hashes
-from clickfactor.session import ship_package
 
 ITEMS_AT_ONCE = 100_000  # larger benchmarks take a pass over the documents for each so many items
 MATCH, MISMATCH, GAP = 2, -1, 1
@@ -94,7 +93,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
                item_text: str = "text", params: DecontaminationParams = DecontaminationParams()) -> DataFrame:
     """One row per document and item in it: ids, ``similarity`` (1: a full copy), ``first_word`` and ``last_word``."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     wanted = items.select(F.col(item).alias("item"), F.col(item_text).alias("text")).where("text is not null")
     kinds = docs.schema[key].dataType.simpleString(), items.schema[item].dataType.simpleString()
     schema = f"`{key}` {kinds[0]}, `{item}` {kinds[1]}, similarity double, first_word long, last_word long"

@@ -22,9 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import open_folder, slices, store
+from clickfactor.llm.storage import open_folder, prepare_workers, slices, store
 from clickfactor.llm.words import hash_texts, mix
-from clickfactor.session import ship_package, work_dir
+from clickfactor.session import work_dir
 
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 COUNTED_AT_ONCE = 1_000_000  # tokens that a task counts before it hands the counts on
@@ -153,7 +153,7 @@ def _unpack(frame: pd.DataFrame, kind: type = np.int64) -> list[np.ndarray]:
 def fit(texts: DataFrame, text: str = "text", params: LanguageModelParams = LanguageModelParams()) -> LanguageModel:
     """Counts all words and word pairs of the texts and writes the trie to the shared folder."""
     spark = texts.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = work_dir(spark, "language-model")
     size = texts.agg(F.sum(F.length(text))).head()[0] or 0
     shards = max(1, round(size / 6 / params.shard_tokens))  # about six characters to a word
@@ -289,7 +289,7 @@ class Trie:
 def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_tokens``, ``n_known``, ``base_score`` (add-one single words) and ``score``, both log10, for every row."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie = Trie(model)

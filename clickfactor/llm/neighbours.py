@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import store
-from clickfactor.session import ship_package
+from clickfactor.llm.storage import prepare_workers, store
 
 QUERIES_AT_ONCE = 50_000  # more queries take a pass over the graphs for each so many
 
@@ -154,7 +153,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, params: GraphParam
     inner products of the original vectors in double precision, ties go to smaller ids.
     """
     spark = rows.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     nodes = _vectors(rows, params)
     graph = store(build_graph(nodes, params).join(nodes.drop("shard"), "node"), "search-graph")
     asked = store(queries.select("id", F.col("vector").cast("array<double>").alias("vector")), "queries")

@@ -25,9 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfactor.llm.components import components
-from clickfactor.llm.storage import broadcast_if_small, slices, store
+from clickfactor.llm.storage import broadcast_if_small, prepare_workers, slices, store
 from clickfactor.llm.words import hash_texts, mix, ngram_hashes
-from clickfactor.session import ship_package
 
 FREQUENT_SHARE = 500  # a shingle in one of so many documents is frequent
 FREQUENT = 200_000  # frequent shingles that are told apart; only speed depends on it
@@ -196,7 +195,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     ``percent`` / 100; the component is the smallest key reachable by links.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     described = store(_describe(rows, words), "shingle-sets")
     members = described.where("gram is null").select("key", "n", "node")

@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import store
-from clickfactor.session import ship_package
+from clickfactor.llm.storage import prepare_workers, store
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = HEADINGS | {
@@ -171,7 +170,7 @@ def host_of(url: str) -> Column:
 
 def host_paths(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """``host`` and the ``path`` that most of its pages propose; ties go to the first path."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

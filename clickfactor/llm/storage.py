@@ -5,10 +5,23 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfactor.session import work_dir
+from clickfactor.session import ship_package, work_dir
+
+
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Makes this package importable in tasks, and batches small enough for long texts.
+
+    A number of rows to a batch that the session was given stays as it is.
+    """
+    ship_package(spark)
+    if spark.conf.get(ARROW_ROWS) == "10000":  # Spark's default
+        spark.conf.set(ARROW_ROWS, "1000")
 
 
 def store(df: DataFrame, name: str) -> DataFrame:

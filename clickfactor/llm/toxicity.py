@@ -20,8 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import broadcast_if_small, slices, store
-from clickfactor.session import ship_package
+from clickfactor.llm.storage import broadcast_if_small, prepare_workers, slices, store
 
 BATCH_WORDS = 200_000  # words split before their values are looked up
 CACHED_WORDS = 400_000  # words whose values a task remembers before it starts anew
@@ -205,7 +204,7 @@ def fit(texts: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityPa
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` and ``score``, the probability that the text is toxic, for every row."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     params = model.params
     shared = spark.sparkContext.broadcast((model.logits(), float(model.bias[1] - model.bias[0])))
 

@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import open_folder, store
-from clickfactor.session import ship_package, work_dir
+from clickfactor.llm.storage import open_folder, prepare_workers, store
+from clickfactor.session import work_dir
 
 BLOCK_LINES = 3000  # captures in an index block: the directory has one row for each
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -74,7 +74,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     Payloads of at least ``revisit_bytes`` are kept once, in the record of the largest id.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pages.select(F.col(key).alias("id"), F.coalesce(url, F.lit("")).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     long = F.octet_length("html") >= revisit_bytes
@@ -141,7 +141,7 @@ def read_captures(wanted: DataFrame, folder: str, directory: DataFrame) -> DataF
     Captures that the index doesn't have are left out.
     """
     spark = wanted.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     # One row for each BLOCK_LINES captures.
     shared = spark.sparkContext.broadcast([tuple(r) for r in directory.orderBy("url_key", "id").collect()])
 
