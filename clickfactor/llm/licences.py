@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickfactor.llm.storage import store
+
 # Notices as files commonly carry them, by SPDX licence identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -84,8 +86,8 @@ def file_licences(files: DataFrame, key: str = "file_id", path: str = "path", te
     lines = F.filter(F.split(F.col("text"), r"\r?\n"), lambda x: x.rlike(NAMES_LICENCE))
     passages = F.when(is_licence, F.array_append(lines, F.col("text"))).otherwise(lines)
     rows = files.select(F.col(key).alias("key"), F.col(path).alias("path"), F.col(text).alias("text"))
-    stated = rows.where(F.col("text").rlike(NAMES_LICENCE) | is_licence).select(
-        "key", "path", is_licence.alias("is_licence"), F.explode(F.array_distinct(passages)).alias("text"))
+    stated = store(rows.where(F.col("text").rlike(NAMES_LICENCE) | is_licence).select(
+        "key", "path", is_licence.alias("is_licence"), F.explode(F.array_distinct(passages)).alias("text")), "notices")
     matched = stated.join(match_notices(stated, notices, least), "text")
     order = F.struct(-F.round("similarity", 9), F.col("licence"))
     own = matched.groupBy("key").agg(F.min_by(F.struct("licence", "similarity"), order).alias("own"))
