@@ -2,10 +2,10 @@
 
 Texts become sets of hashed shingles in one global order: rare shingles by hash,
 then frequent ones by frequency. Two similar sets share one of their first few
-shingles, so only those are shuffled. Candidate pairs are compared with a prefix
-tree: the sets that meet one set are laid out as paths, most frequent shingles
-first, so that shared beginnings are counted once, and a branch is left as soon
-as its remaining length can't reach the similarity.
+shingles, so only those are shuffled. Small profiles of the sets rule out most
+candidate pairs. Whole sets are read only for the rest, which a prefix tree compares: the sets that meet one set are laid out as
+paths, most frequent shingles first, so that shared beginnings are counted once,
+and a branch is left as soon as its remaining length can't reach the similarity.
 
 A large group of near copies is joined to the one member with the fewest rare
 shingles first. After that only pairs across groups are compared, so the pairs
@@ -30,8 +30,9 @@ from clickfactor.llm.words import hash_texts, mix, ngram_hashes
 
 FREQUENT_SHARE = 500  # a shingle in one of so many documents is frequent
 FREQUENT = 200_000  # frequent shingles that are told apart; only speed depends on it
-MANY = 65535  # the highest count in a profile; pairs that reach it are compared in full
+MANY = 255  # the highest count in a profile; pairs that reach it are compared in full
 PARTNERS = 2000  # sets that one task compares with a set, about
+REMEMBERED = 200_000  # sets that a task recognises when they come again
 
 
 def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
@@ -53,7 +54,7 @@ def _set_id(grams: np.ndarray) -> int:
 
 
 def _describe(docs: DataFrame, words: int) -> DataFrame:
-    """Each document's set size and set id; in rows of their own, shingles frequent in a batch.
+    """Each document's set size, set id and profile; in rows of their own, shingles frequent in a batch.
 
     A shingle in one of ``FREQUENT_SHARE`` documents is that frequent in some batch, so all are found.
     """
@@ -61,13 +62,14 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
         for frame in slices(frames):
             sets = list(shingle_sets(frame["text"], words))
             yield pd.DataFrame({"key": frame["key"].to_numpy(), "n": [len(s) for s in sets], "node": pd.array(
-                [_set_id(s) if len(s) else None for s in sets], "Int64"), "gram": pd.array([None] * len(sets), "Int64"), "docs": 0})
+                [_set_id(s) if len(s) else None for s in sets], "Int64"), "profile": list(map(_profile, sets)),
+                "gram": pd.array([None] * len(sets), "Int64"), "docs": 0})
             grams, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, int))
             often = counts >= max(4, len(sets) // FREQUENT_SHARE)
-            yield pd.DataFrame({"key": None, "n": 0, "node": None, "gram": grams[often].view(np.int64), "docs": counts[often]})
+            yield pd.DataFrame({"key": None, "n": 0, "node": None, "profile": None, "gram": grams[often].view(np.int64), "docs": counts[often]})
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInPandas(run, f"key {kind}, n long, node long, gram long, docs long")
+    return docs.mapInPandas(run, f"key {kind}, n long, node long, profile binary, gram long, docs long")
 
 
 class _Order:
@@ -95,7 +97,7 @@ def _firsts(docs: DataFrame, words: int, percent: int, order) -> DataFrame:
                 node = _set_id(own) if len(own) else None
                 if node is None or node in seen:
                     continue
-                if len(seen) < 200_000:
+                if len(seen) < REMEMBERED:
                     seen.add(node)
                 grams.append(arrange(own)[:len(own) + percent * -len(own) // 100 + 1])
                 nodes.append(node)
@@ -140,28 +142,27 @@ def similar(grams: np.ndarray, others: list[np.ndarray], percent: int) -> list[b
 def _profile(grams: np.ndarray) -> bytes:
     """How many of the shingles fall into each 256th of the hash range, at most ``MANY``."""
     counts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256)
-    return np.minimum(counts, MANY).astype(np.uint16).tobytes()
+    return np.minimum(counts, MANY).astype(np.uint8).tobytes()
 
 
-def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Without the pairs whose profiles have too little in common for similar sets.
 
     Sets share at most the smaller count of each range, so no similar pair is lost.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            x, y = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(-1, 256).astype(np.int64) for c in "xy")
+            x, y = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(-1, 256).astype(np.int64) for c in "xy")
             enough = (100 + percent) * np.minimum(x, y).sum(1) >= percent * (x.sum(1) + y.sum(1))
             yield frame.loc[enough | (np.maximum(x, y).max(1) == MANY), ["a", "b"]]
 
-    first = broadcast_if_small(pairs).join(sets.select(F.col("node").alias("a"), F.col("profile").alias("x")), "a")
-    both = first.join(sets.select(F.col("node").alias("b"), F.col("profile").alias("y")), "b")
+    first = broadcast_if_small(pairs).join(profiles.select(F.col("node").alias("a"), F.col("profile").alias("x")), "a")
+    both = first.join(profiles.select(F.col("node").alias("b"), F.col("profile").alias("y")), "b")
     return store(both.select("a", "b", "x", "y").mapInPandas(run, "a long, b long"), "plausible-pairs")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar."""
-    pairs = _plausible(pairs, sets, percent)
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("parts"))
     pairs = broadcast_if_small(store(pairs.join(parts, "a"), "pairs"))
     own = broadcast_if_small(parts).join(sets, F.col("a") == F.col("node")).select(
@@ -211,20 +212,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     chosen = members.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
     chosen = broadcast_if_small(store(chosen, "compared-sets"))
 
+    # Rows with one key and one text count once.
+    profiles = store(described.join(chosen, ["key", "node"]).select("node", "profile").dropDuplicates(["node"]), "profiles")
+
     def as_paths(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        arrange = _Order(order.value)
+        arrange, seen = _Order(order.value), set()
         for frame in slices(frames):
-            sets = list(shingle_sets(frame["text"], words))
-            yield pd.DataFrame({"node": list(map(_set_id, sets)), "profile": list(map(_profile, sets)),
-                                "grams": [arrange(s)[::-1].tobytes() for s in sets]})
-
-    sets = store(rows.join(chosen, "key").select("text").mapInPandas(as_paths, "node long, profile binary, grams binary"), "paths")
+            paths = []
+            for own in shingle_sets(frame["text"], words):
+                node = _set_id(own)
+                if node not in seen:
+                    paths.append((node, arrange(own)[::-1].tobytes()))
+                    if len(seen) < REMEMBERED:
+                        seen.add(node)
+            yield pd.DataFrame(paths, columns=["node", "grams"])
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = _plausible(pairs, profiles, percent)
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = broadcast_if_small(store(chosen.join(nodes, "node").select("key").distinct(), "wanted-sets"))
+        sets = store(rows.join(wanted, "key").select("text").mapInPandas(as_paths, "node long, grams binary"), "paths")
+        return _linked(pairs, sets, percent)
 
     hubs = met.groupBy("gram").agg(F.min(F.struct((F.col("place") / F.col("n")).alias("rare"), "node", "n", "place")).alias("hub")).select("gram", "hub.*")
     pairs = met.alias("x").join(hubs.alias("y"), "gram").where((F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     pairs = store(pairs, "first-pairs")
-    links = store(_linked(pairs, sets, percent), "first-links")
+    links = store(linked(pairs), "first-links")
 
     groups = broadcast_if_small(components(links))
     placed = store(met.join(groups, "node", "left").select("gram", "node", "n", "place", F.coalesce("component", "node").alias("component")), "grouped")
@@ -233,7 +247,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     across = apart.alias("x").join(apart.alias("y"), "gram").where(
         (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
     more = store(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "more-pairs")
-    groups = components(links.union(_linked(more, sets, percent)))
+    groups = components(links.union(linked(more)))
 
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = store(grouped.where("component is not null").groupBy("component").agg(F.min("key").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n"), "least-keys")
