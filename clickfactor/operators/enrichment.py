@@ -1,15 +1,13 @@
 """Enrichment of labelled impressions into the 33-column keyword feature table.
 
-Adds the template's keyword count, the page category name, the position-bias
-weight and page and keyword performance totals, then regroups to one row per
-feature key and assigns each domain a size-balanced chunk.
+Adds the template's keyword count, the page category name and the
+position-bias weight, regroups to one row per feature key, then adds page and
+keyword performance totals and assigns each domain a size-balanced chunk.
 
 Plan notes: templates, position bias and the taxonomy are fixed-size
-dimensions and are broadcast. Keyword totals are bounded by the keyword
-catalogue. Page categories and page totals grow with the number of pages, so
-they are joined by shuffle on ``canonical_url_hash``. Both use the same key,
-and the final regroup contains that key, so one exchange serves all three.
-Adaptive execution splits the partitions of the hottest pages.
+dimensions and are broadcast. The totals depend on the page and the keyword
+alone, so they are joined after the regroup: fewer rows meet them, and no later
+grouping keeps adaptive execution from splitting a frequent page or keyword.
 """
 
 from __future__ import annotations
@@ -142,19 +140,32 @@ def attach_performance(df: DataFrame, url_perf: DataFrame, kwd_perf: DataFrame)
 
 
 def regroup_features(enriched: DataFrame) -> DataFrame:
-    """One row per feature key: distinct impressions, summed clicks and the mean weight.
-
-    The six totals depend only on the page and the keyword, both of which are
-    keys, so they are carried with ``first`` rather than grouped on.
-    """
-    totals = ["url_tot_imp", "url_tot_conv", "url_total_revenue",
-              "kwd_tot_imp", "kwd_tot_conv", "kwd_total_revenue"]
+    """One row per feature key: distinct impressions, summed clicks and the mean weight."""
     return (enriched.groupBy(*FEATURE_KEYS)
             .agg(F.avg("weight").alias("weight"),
                  F.sum("keyword_impression").cast("long").alias("keyword_impression"),
                  F.sum("kwd_click").cast("long").alias("kwd_click"),
-                 F.sum("ad_click").cast("long").alias("ad_click"),
-                 *[F.first(c, ignorenulls=True).alias(c) for c in totals]))
+                 F.sum("ad_click").cast("long").alias("ad_click")))
+
+
+def totals_before(stats: DataFrame, rows: DataFrame, stats_key: str, key: str, prefix: str) -> DataFrame:
+    """Per ``key`` and ``stats_date`` of the rows: the three totals of all earlier days, NULL without any.
+
+    Statistics and wanted dates are reduced to a row per key and day first, so
+    the window of the most frequent key holds no more than a few rows per day.
+    """
+    names = {"scaled_impression": f"{prefix}_tot_imp", "conversion": f"{prefix}_tot_conv",
+             "revenue": f"{prefix}_total_revenue"}
+    daily = (stats.where(F.col(stats_key).isNotNull())
+             .groupBy(F.col(stats_key).alias(key), F.col("stats_day").cast("long").alias("_day"))
+             .agg(*[F.sum(c).alias(name) for c, name in names.items()]))
+    wanted = (rows.where(F.col(key).isNotNull()).select(key, "stats_date").distinct()
+              .withColumn("_day", F.col("stats_date").cast("long")))
+    earlier = Window.partitionBy(key).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    sums = [F.sum(name).over(earlier).alias(name) for name in names.values()]
+    return (daily.unionByName(wanted, allowMissingColumns=True).select(key, "stats_date", *sums)
+            .where(F.col("stats_date").isNotNull())
+            .withColumn(f"{prefix}_tot_conv", F.col(f"{prefix}_tot_conv").cast("long")))
 
 
 def domain_chunks(rows: DataFrame, chunks: int = DEFAULT_CHUNKS, key: str = "domain_name") -> DataFrame:

@@ -1,9 +1,8 @@
 """Category taxonomy: relation lists, edges, used categories and relatedness flags.
 
-The taxonomy and its relation file are fixed-size dimensions (they do not grow
-with the logs), so their derived tables are broadcast where they meet the
-impression log. Work that touches the log first reduces it to its distinct
-category ids or distinct (page category, keyword category) pairs.
+Work that touches the log first reduces it to its distinct category ids or
+distinct (page category, keyword category) pairs. Spark chooses by measured
+size whether the relations are broadcast to them.
 """
 
 from __future__ import annotations
@@ -49,7 +48,7 @@ def used_categories(impressions: DataFrame) -> DataFrame:
 
 def restrict_to_used(edges: DataFrame, used: DataFrame) -> DataFrame:
     """Edges whose source category occurs in the log."""
-    return edges.join(F.broadcast(used.select(F.col("category_id").alias("src"))), "src", "left_semi")
+    return edges.join(used.select(F.col("category_id").alias("src")), "src", "left_semi")
 
 
 def merged_edges(edges: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def categories_without_relations(used: DataFrame, lists: DataFrame,
     """Per kind, used categories with no related id of that kind (also those without a row)."""
     wanted = used.select("category_id", _kinds(kinds))
     has = lists.where(F.size("related") > 0).select(F.col("id").alias("category_id"), "kind")
-    return wanted.join(F.broadcast(has), ["category_id", "kind"], "left_anti").select("kind", "category_id")
+    return wanted.join(has, ["category_id", "kind"], "left_anti").select("kind", "category_id")
 
 
 def symmetric_edges(edges: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def category_pairs(impressions: DataFrame) -> DataFrame:
 def flag_related(pairs: DataFrame, edges: DataFrame, u: str = "url_category_id",
                  c: str = "kwd_category_id") -> DataFrame:
     """Adds ``isrel``: both ids present and equal, or an edge either way between them."""
-    sym = F.broadcast(symmetric_edges(edges).withColumn("_edge", F.lit(True)))
+    sym = symmetric_edges(edges).withColumn("_edge", F.lit(True))
     joined = pairs.join(sym, (pairs[u] == sym["a"]) & (pairs[c] == sym["b"]), "left")
     isrel = F.coalesce(F.col(u) == F.col(c), F.lit(False)) | F.coalesce(F.col("_edge"), F.lit(False))
     return joined.select(*pairs.columns, isrel.alias("isrel"))
@@ -91,10 +90,8 @@ def attach_related_lists(pairs: DataFrame, lists: DataFrame, kinds: list[str] =
     """Adds the related-id lists of both categories per kind; a miss gives an empty list."""
     wide = lists.groupBy("id").pivot("kind", kinds).agg(F.first("related"))
     empty = F.array().cast("array<bigint>")
-    url_side = F.broadcast(wide.select(F.col("id").alias("_uid"),
-                                       *[F.col(k).alias(f"url_{k}") for k in kinds]))
-    kwd_side = F.broadcast(wide.select(F.col("id").alias("_kid"),
-                                       *[F.col(k).alias(f"kwd_{k}") for k in kinds]))
+    url_side = wide.select(F.col("id").alias("_uid"), *[F.col(k).alias(f"url_{k}") for k in kinds])
+    kwd_side = wide.select(F.col("id").alias("_kid"), *[F.col(k).alias(f"kwd_{k}") for k in kinds])
     out = (pairs.join(url_side, pairs[u] == url_side["_uid"], "left")
            .join(kwd_side, pairs[c] == kwd_side["_kid"], "left"))
     lists_cols = [F.coalesce(F.col(f"{side}_{k}"), empty).alias(f"{side}_{k}")
@@ -106,7 +103,7 @@ def relation_table(used: DataFrame, lists: DataFrame, kinds: list[str] = RELATIO
     """Each used category's neighbours by kind and 1-based list position, padded with NULLs."""
     wanted = used.select("category_id", _kinds(kinds))
     per_kind = lists.select(F.col("id").alias("category_id"), "kind", "related")
-    return (wanted.join(F.broadcast(per_kind), ["category_id", "kind"], "left")
+    return (wanted.join(per_kind, ["category_id", "kind"], "left")
             .select("category_id", "kind", F.posexplode_outer("related").alias("pos0", "neighbour"))
             .select("category_id", "kind",
                     F.when(F.col("neighbour").isNotNull(), F.col("pos0") + 1).cast("int").alias("pos"),
@@ -130,7 +127,7 @@ def category_agreement_ctr(impressions: DataFrame, edges: DataFrame) -> DataFram
     """
     per_pair = (impressions.groupBy("url_category_id", "kwd_category_id")
                 .agg(F.count(F.lit(1)).alias("_rows"), F.sum("is_keyword_clicked").alias("_clicks")))
-    sym = F.broadcast(symmetric_edges(edges).withColumn("_edge", F.lit(True)))
+    sym = symmetric_edges(edges).withColumn("_edge", F.lit(True))
     joined = per_pair.join(sym, (per_pair["url_category_id"] == sym["a"])
                            & (per_pair["kwd_category_id"] == sym["b"]), "left")
     return (joined.groupBy(agreement_class().alias("relation"))

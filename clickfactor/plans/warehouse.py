@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickfactor.operators import attribution as att
 from clickfactor.operators import enrichment as enr
 from clickfactor.session import cut_lineage, work_dir
-from clickfactor.sources.store import overwrite_partitions, read_partitioned
+from clickfactor.sources.store import overwrite_partitions, read_partitioned, write_delimited
 from clickfactor.sources.tables import Tables
 
 # Default day range of the range-bounded jobs.
@@ -26,6 +26,13 @@ LAST_DAY = 20260327
 ALL_DAYS = (0, 99_999_999)
 
 
+def feature_rows(t: Tables, d1: int, d2: int) -> DataFrame:
+    """One row per feature key of days ``d1..d2``, without totals and chunk."""
+    labelled = att.label_impressions(t.impressions, t.ad_clicks, t.click_status, d1, d2)
+    return enr.regroup_features(enr.enrich_impressions(
+        labelled, t.page_templates, t.position_bias, t.url_categories, t.categories))
+
+
 def build_feature_table(t: Tables, d1: int, d2: int, chunks: int = enr.DEFAULT_CHUNKS,
                         stats_d1: int | None = None, stats_d2: int | None = None,
                         staged: bool = False) -> DataFrame:
@@ -39,12 +46,8 @@ def build_feature_table(t: Tables, d1: int, d2: int, chunks: int = enr.DEFAULT_C
     """
     s1 = d1 if stats_d1 is None else stats_d1
     s2 = d2 if stats_d2 is None else stats_d2
-    labelled = att.label_impressions(t.impressions, t.ad_clicks, t.click_status, d1, d2)
-    enriched = enr.enrich_impressions(labelled, t.page_templates, t.position_bias,
-                                      t.url_categories, t.categories)
-    with_perf = enr.attach_performance(enriched, enr.page_totals(t.daily_stats, s1, s2),
-                                       enr.keyword_totals(t.daily_stats, s1, s2))
-    features = enr.regroup_features(with_perf)
+    features = enr.attach_performance(feature_rows(t, d1, d2), enr.page_totals(t.daily_stats, s1, s2),
+                                      enr.keyword_totals(t.daily_stats, s1, s2))
     if staged:
         features = cut_lineage(features)
     return enr.assign_chunks(features, chunks).select(*enr.FEATURE_COLUMNS)
@@ -112,6 +115,39 @@ def daily_feature_table_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_feature_table(t, path, FIRST_DAY, LAST_DAY)
 
 
+def stats_leakage_free_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table of all days, with page and keyword totals of the days before each row's own."""
+    t = Tables(spark, folder)
+    rows = cut_lineage(feature_rows(t, *ALL_DAYS))
+    pages = enr.totals_before(t.daily_stats, rows, "canonical_hash", "canonical_url_hash", "url")
+    keywords = enr.totals_before(t.daily_stats, rows, "keyword_id", "kid", "kwd")
+    return (enr.assign_chunks(rows)
+            .join(pages, ["canonical_url_hash", "stats_date"], "left")
+            .join(keywords, ["kid", "stats_date"], "left")
+            .select(*enr.FEATURE_COLUMNS))
+
+
+def feature_table_chunk_extract(spark: SparkSession, folder: str, domain: str | None = None,
+                                chunk: int | None = None, least: float = 1000) -> DataFrame:
+    """One domain's rows of one chunk whose page and keyword both have more than ``least`` impressions.
+
+    Only the chunk's partition of the stored feature table is read. The rows are also
+    written as a '~'-separated file. The default is the domain with most rows, in its own chunk.
+    """
+    stored = load_feature_table(Tables(spark, folder), work_dir(spark, "feature-table"), *ALL_DAYS)
+    if domain is None or chunk is None:
+        named = stored.where(F.col("domain_name").isNotNull() if domain is None else F.col("domain_name") == domain)
+        top = (named.groupBy("domain_name").agg(F.count(F.lit(1)).alias("n"), F.max("chunk_no").alias("chunk_no"))
+               .orderBy(F.desc("n"), "domain_name").first())
+        if top is None:
+            return stored.where(F.lit(False))
+        domain, chunk = top["domain_name"], top["chunk_no"] if chunk is None else chunk
+    rows = stored.where((F.col("chunk_no") == chunk) & (F.col("domain_name") == domain)
+                        & (F.col("url_tot_imp") > least) & (F.col("kwd_tot_imp") > least))
+    write_delimited(rows, f"{work_dir(spark, 'extract')}/rows")
+    return rows
+
+
 def rerun_load(spark: SparkSession, folder: str, store: str, d1: int, d2: int) -> DataFrame:
     """Reruns the load for ``d1..d2`` into an existing store and returns the whole store."""
     return load_feature_table(Tables(spark, folder), store, d1, d2)
