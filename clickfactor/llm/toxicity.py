@@ -83,6 +83,15 @@ def _passage_means(values: np.ndarray, width: int) -> np.ndarray:
     return (sums[width:] - sums[:-width]) / width
 
 
+def _sums(to: np.ndarray, values: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
+    """``values[of]`` summed up by ``to``, a slice at a time to save memory."""
+    out = np.zeros(size)
+    for start in range(0, len(to), 1_000_000):
+        part = slice(start, start + 1_000_000)
+        out += np.bincount(to[part], values[of[part]], size)
+    return out
+
+
 class Scorer:
     """Scores texts and remembers the values of words it has seen."""
 
@@ -120,7 +129,7 @@ class Scorer:
         return scores + [self._score(w) for w in waiting]
 
 
-def train(texts: list[str | None], labels: np.ndarray, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
+def train(texts: Iterable[str | None], labels: np.ndarray, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
     """Fits vectors and softmax with Adam; each text's label applies to its most toxic passage.
 
     The first steps average whole texts instead, which tells toxic words from others.
@@ -129,7 +138,7 @@ def train(texts: list[str | None], labels: np.ndarray, params: ToxicityParams =
     docs = [np.fromiter((ids.setdefault(w, len(ids)) for w in (t or "").lower().split()), np.int32) for t in texts]
     keep = [k for k, d in enumerate(docs) if len(d)]
     rng = np.random.default_rng(params.seed)
-    vectors = rng.normal(0, 0.1, (params.buckets, params.dim))
+    vectors = rng.normal(0, 0.1, (params.buckets, params.dim)).astype(np.float32)
     softmax = rng.normal(0, 0.5, (params.dim, 2))
     bias = np.zeros(2)
     if not keep:
@@ -153,7 +162,7 @@ def train(texts: list[str | None], labels: np.ndarray, params: ToxicityParams =
     warm = params.steps // 5
     for step in range(1, params.steps + 1):
         direction = softmax[:, 1] - softmax[:, 0]
-        word = np.bincount(owner, (vectors @ direction)[grams], count) * share
+        word = _sums(owner, vectors @ direction, grams, count) * share
         sums = np.concatenate([[0.0], np.cumsum(word[tokens])])
         if step <= warm:
             begin, end = first, first + lengths
@@ -165,11 +174,13 @@ def train(texts: list[str | None], labels: np.ndarray, params: ToxicityParams =
             end = begin + width
         toxic = 1 / (1 + np.exp(-np.clip((sums[end] - sums[begin]) / (end - begin) + bias[1] - bias[0], -60, 60)))
         error = (toxic - labels) * weight
-        edges = np.bincount(begin, error / (end - begin), len(tokens) + 1) - np.bincount(end, error / (end - begin), len(tokens) + 1)
-        by_word = np.bincount(tokens, np.cumsum(edges)[:-1], count) * share
-        by_gram = np.bincount(grams, by_word[owner], params.buckets)
+        edges = np.zeros(len(tokens) + 1)
+        np.add.at(edges, begin, error / (end - begin))
+        np.subtract.at(edges, end, error / (end - begin))
+        by_word = np.bincount(tokens, np.cumsum(edges, out=edges)[:-1], count) * share
+        by_gram = _sums(grams, by_word, owner, params.buckets)
         pull = by_gram @ vectors
-        gradients = (np.outer(by_gram, direction), np.stack([-pull, pull], 1), np.array([-error.sum(), error.sum()]))
+        gradients = (np.outer(by_gram.astype(np.float32), direction.astype(np.float32)), np.stack([-pull, pull], 1), np.array([-error.sum(), error.sum()]))
         for value, gradient, (mean, square) in zip((vectors, softmax, bias), gradients, state, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient ** 2 - square)
@@ -191,14 +202,14 @@ def fit(texts: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityPa
         return train([], np.zeros(0), params)
     ids = labels.sparkSession.createDataFrame([(k,) for k in picked], labels.select("id").schema)
     sample = texts.join(F.broadcast(ids), F.col(key) == F.col("id"), "left_semi")
-    sizes = sample.select(F.col(key).alias("id"), F.coalesce(F.length(text), F.lit(0)).alias("n")).orderBy(*order).collect()
+    order = [F.xxhash64(key), F.col(key)]
+    sizes = sample.select(F.col(key).alias("id"), F.coalesce(F.length(text), F.lit(0)).alias("n")).orderBy(F.xxhash64("id"), "id").collect()
     total = np.cumsum([r.n for r in sizes])
-    fits = [r.id for r, t in zip(sizes, total, strict=True) if t <= params.sample_chars]
-    if len(fits) < len(sizes):
-        ids = labels.sparkSession.createDataFrame([(k,) for k in fits], ids.schema)
-        sample = texts.join(F.broadcast(ids), F.col(key) == F.col("id"), "left_semi")
-    rows = sorted(sample.collect(), key=lambda r: r[0])
-    return train([r[1] for r in rows], np.array([picked[r[0]] for r in rows]), params)
+    fits = {r.id for r, t in zip(sizes, total, strict=True) if t <= params.sample_chars}
+    ids = labels.sparkSession.createDataFrame([(k,) for k in fits], ids.schema)
+    rows = texts.join(F.broadcast(ids), F.col(key) == F.col("id"), "left_semi").orderBy(*order)
+    # In the order of the sizes, a partition at a time.
+    return train((r[1] for r in rows.toLocalIterator()), np.array([picked[r.id] for r in sizes if r.id in fits]), params)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id") -> DataFrame:
