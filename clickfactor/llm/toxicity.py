@@ -34,9 +34,10 @@ class ToxicityParams:
     dim: int = 8
     shortest: int = 3
     longest: int = 5
-    passage: int = 6  # words averaged together
+    passage: int = 3  # words averaged together
     steps: int = 60
     rate: float = 0.1
+    damping: float = 2e-4  # n-grams whose gradients are far below it, those of few texts, hardly move
     clean_weight: float = 0.75  # share of the loss that clean texts have
     seed: int = 11
 
@@ -184,7 +185,7 @@ def train(texts: Iterable[str | None], labels: np.ndarray, params: ToxicityParam
         for value, gradient, (mean, square) in zip((vectors, softmax, bias), gradients, state, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient ** 2 - square)
-            value -= params.rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+            value -= params.rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + params.damping)
     return ToxicityModel(params, vectors, softmax, bias)
 
 

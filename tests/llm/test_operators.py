@@ -126,13 +126,16 @@ def test_nearest_neighbours_reach_recall(spark):
     assert sum(len(near[q] & best[q]) for q in near) >= 0.9 * 10 * len(near)
 
 
-def test_toxicity_recognises_misspelt_words():
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_toxicity_recognises_misspelt_words(seed):
+    own = random.Random(seed)
     insults = ["blockhead", "nitwit", "dimwit"]
-    texts = [" ".join(prose(40)) for _ in range(200)] + [" ".join([*prose(40), random.choice(insults), *prose(9)]) for _ in range(100)]
-    model = toxicity.train([*texts, None, ""], np.array([0] * 200 + [1] * 100 + [0, 0]))
+    clean = [" ".join(own.choices(WORDS, k=40)) for _ in range(200)]
+    toxic = [" ".join([*own.choices(WORDS, k=40), own.choice(insults), *own.choices(WORDS, k=9)]) for _ in range(100)]
+    model = toxicity.train([*clean, *toxic, None, ""], np.array([0] * 200 + [1] * 100 + [0, 0]))
     scorer = toxicity.Scorer(model.logits(), float(model.bias[1] - model.bias[0]), model.params)
-    clean, misspelt, empty, null = scorer([" ".join(prose(60)), "w1 w2 blockheadd w3 w4 w5", "", None])
-    assert clean < 0.5 < misspelt and empty == null and 0 <= empty <= 1
+    fresh, exact, misspelt, empty, null = scorer([" ".join(own.choices(WORDS, k=60)), "w5 w6 dimwit w7", "w1 w2 blockheadd w3 w4 w5", "", None])
+    assert fresh < 0.5 < min(exact, misspelt) and empty == null and 0 <= empty < 0.5
 
 
 def test_language_model_is_a_distribution(spark):
