@@ -20,6 +20,7 @@ from clickfactor.operators.attribution import valid_clicks
 from clickfactor.operators.enrichment import stats_totals
 from clickfactor.operators.layout import dense_index
 from clickfactor.functions.columns import ratio
+from clickfactor.session import cut_lineage
 
 # The ten model fields, numbered alphabetically, and which of them are numeric.
 MODEL_FIELDS = ["canonical_url_hash", "country_code", "kid", "kwd_category_id", "kwd_qual", "kwp",
@@ -178,6 +179,21 @@ def encode(rows: DataFrame, encoder: Encoder, keep: list[str],
     return out.select(*keep, nodes.alias("nodes"))
 
 
+def decode(instances: DataFrame, encoder: Encoder, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus one column per field with the encoded value: text, or a double for numeric fields.
+
+    A field without a node is NULL, and so is a categorical value that the dictionary lacks.
+    """
+    # Ids are stored with the rows: a repeated scan could number them differently.
+    rows = cut_lineage(instances.withColumn("_id", F.monotonically_increasing_id()))
+    values = encoder.dictionary.where(~F.col("is_numeric")).select(F.col("feature_id").alias("_feature"), F.col("value").alias("_text"))
+    nodes = rows.select("_id", F.explode("nodes").alias("_node")).select("_id", "_node.*")
+    cells = nodes.join(values, nodes["feature"] == values["_feature"], "left").groupBy("_id").agg(*[
+        F.max(F.when(F.col("field") == i, F.col("value") if f in encoder.numeric else F.col("_text"))).alias(f)
+        for i, f in enumerate(encoder.fields)])
+    return rows.join(cells, "_id", "left").select(*keep, *encoder.fields)
+
+
 def problem_shape(instances: DataFrame) -> DataFrame:
     """Rows, n = largest feature id + 1, m = largest field id + 1, and the node count."""
     return instances.agg(
