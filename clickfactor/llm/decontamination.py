@@ -1,9 +1,10 @@
 """Documents that contain items of a benchmark, edited copies included.
 
-The rarest n-grams of each item, by the number of documents that have them, are
-its seeds. Where a document has a seed, the passage around it is aligned with
-the item (Smith-Waterman over words). An item counts as contained if the best
-alignment reaches ``least`` of the score of a full copy.
+Every n-gram of an item is a seed, so a copy is found by whichever n-grams its
+edits left. Where a document has a seed, the passage around it is aligned with
+the item (Smith-Waterman over words), unless it has too few of the item's words
+to reach the threshold. An item counts as contained if the best alignment
+reaches ``least`` of the score of a full copy.
 
 Null and empty documents contain nothing. Items of fewer than ``shortest`` words
 can't identify a copy and aren't looked for. Repeated items are each reported.
@@ -29,7 +30,6 @@ MATCH, MISMATCH, GAP = 2, -1, 1
 @dataclass(frozen=True)
 class DecontaminationParams:
     gram: int = 3  # words in a seed
-    seeds: float = 0.5  # share of an item's n-grams that are seeds, rarest first
     least: float = 0.5  # of the score of a full copy
     shortest: int = 5  # words of an item
 
@@ -69,24 +69,11 @@ def _grams(frame: pd.DataFrame, n: int) -> Iterator[tuple]:
             yield next(ids), hashes[low:high], own[low:max(low, high - n + 1)]
 
 
-def _gram_documents(texts: DataFrame, grams: np.ndarray, n: int) -> DataFrame:
-    """``gram`` and the number of documents that have it."""
-    shared = texts.sparkSession.sparkContext.broadcast(grams)
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        counts = np.zeros(len(known), np.int64)
-        for frame in slices(frames):
-            for hashes, bounds in hash_texts(frame["text"]):
-                own = ngram_hashes(hashes, n)
-                at = np.searchsorted(known, own)
-                hits = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == own)
-                doc = np.searchsorted(bounds, hits, "right") - 1
-                inside = hits + n <= bounds[doc + 1]
-                np.add.at(counts, np.unique(np.stack([doc[inside], at[hits[inside]]]), axis=1)[1], 1)
-        yield pd.DataFrame({"gram": known.view(np.int64)[counts > 0], "docs": counts[counts > 0]})
-
-    return texts.select("text").mapInPandas(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
+def _shared_words(items: list[np.ndarray], passage: np.ndarray) -> np.ndarray:
+    """How many words of each item the passage has; an alignment matches no more."""
+    words, distinct = np.concatenate(items), np.unique(passage)
+    has = distinct[np.minimum(np.searchsorted(distinct, words), len(distinct) - 1)] == words
+    return np.add.reduceat(has.astype(np.int64), np.cumsum([0, *(len(i) for i in items[:-1])]))
 
 
 def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
@@ -112,18 +99,13 @@ def _find(rows: DataFrame, items: DataFrame, schema: str, params: Decontaminatio
     words = [(r.item, word_hashes(r.text)) for r in items.collect()]
     words = [(i, w) for i, w in words if len(w) >= max(params.shortest, params.gram)]
     grams = [ngram_hashes(w, params.gram) for _, w in words]
-    every = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]))
-    if not len(every):
+    if not words:
         return rows.sparkSession.createDataFrame([], schema)
-    counts = np.zeros(len(every), np.int64)
-    for r in _gram_documents(rows, every, params.gram).collect():  # at most the items' own n-grams
-        counts[np.searchsorted(every, np.array([r.gram]).view(np.uint64)[0])] = r.docs
-    seeds = []  # n-gram, item, place in the item
-    for k, own in enumerate(grams):
-        rank = np.lexsort((own, counts[np.searchsorted(every, own)]))
-        seeds += [(own[p], k, p) for p in rank[:max(1, int(np.ceil(params.seeds * len(own))))]]
-    seeds.sort(key=lambda s: s[0])
-    table = (np.array([s[0] for s in seeds], np.uint64), np.array([s[1] for s in seeds]), np.array([s[2] for s in seeds]))
+    known = np.concatenate(grams)
+    owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+    place = np.concatenate([np.arange(len(g)) for g in grams])
+    order = np.argsort(known, kind="stable")
+    table = known[order], owner[order], place[order]
     shared = rows.sparkSession.sparkContext.broadcast((table, words))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,10 +121,14 @@ def _find(rows: DataFrame, items: DataFrame, schema: str, params: Decontaminatio
                 many = np.searchsorted(known, own[hits], "right") - low[hits]
                 at = np.repeat(low[hits] - np.cumsum(many) + many, many) + np.arange(many.sum())
                 starts, owners = np.repeat(hits, many) - place[at], owner[at]
-                for k in np.unique(owners):
+                near = np.unique(owners)
+                sizes = np.array([len(items[k][1]) for k in near])
+                for k in near[_shared_words([items[k][1] for k in near], document) >= params.least * sizes]:
                     name, item = items[k]
                     best = (0, 0, 0)
                     for a, b in _passages(starts[owners == k], len(item), len(document)):
+                        if _shared_words([item], document[a:b])[0] < params.least * len(item):
+                            continue
                         score, end = align(item, document[a:b])
                         best = max(best, (score, a, a + end))
                     score, a, end = best

@@ -74,6 +74,16 @@ def test_benchmark_items_are_found_in_edited_copies(spark):
     assert {r.doc_id for r in decontamination.remove_contaminated(docs, items).collect()} == {3, 4, 5}
 
 
+def test_benchmark_items_are_found_with_every_fifth_word_replaced(spark):
+    # Made-up items: one occurs only edited, the other also as a full copy elsewhere.
+    items = [[f"{name}{k}" for k in range(40)] for name in ("a", "b")]
+    edited = [[f"other{k}" if k % 5 == 2 else w for k, w in enumerate(item)] for item in items]
+    rows = [(k, " ".join([*prose(30), *copy, *prose(30)])) for k, copy in enumerate([*edited, items[1]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, known).collect()} == {(0, 0), (1, 1), (2, 1)}
+
+
 def test_chat_markup_is_reversible(spark):
     # Made-up turns that imitate the markup.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nno"), (1, 1, "user", None), (1, 2, "assistant", "<\\|a<\\\\|"),
