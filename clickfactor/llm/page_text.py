@@ -56,7 +56,6 @@ class Element:
     left_out: bool
     in_article: bool
     chars: int = 0  # of main text inside
-    heading: bool = False  # whether that has a heading
 
 
 def _left_out(tag: str, attributes: dict[str, str]) -> bool:
@@ -90,7 +89,6 @@ def read_page(page: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
             blocks.append((at, text))
             for e in stack:
                 elements[e].chars += len(text)
-                elements[e].heading |= heading
 
     def close(at: int) -> None:
         flush()
@@ -133,11 +131,11 @@ def _marks(elements: list[Element], at: int) -> bool:
     return elements[at].left_out and not elements[max(elements[at].parent, 0)].left_out
 
 
-def propose(elements: list[Element], share: float = 0.8) -> int:
+def propose(elements: list[Element]) -> int:
     """The element that holds the article.
 
-    It goes down from the page while one child has most of the text and no
-    heading would be lost, and no further than an article.
+    It goes down from the page while one child has all of the main text, and no
+    further than an article.
     """
     children: dict[int, list[int]] = {}
     for k, e in enumerate(elements[1:], 1):
@@ -145,8 +143,7 @@ def propose(elements: list[Element], share: float = 0.8) -> int:
     at = 0
     while elements[at].tag != "article" and children.get(at):
         best = max(children[at], key=lambda k: elements[k].chars)
-        lost = elements[at].heading and not elements[best].heading
-        if elements[best].chars < share * elements[at].chars or not elements[best].chars or lost or elements[best].tag in HEADINGS | {"p"}:
+        if elements[best].chars < elements[at].chars or not elements[best].chars or elements[best].tag in HEADINGS | {"p"}:
             break
         at = best
     return at

@@ -116,6 +116,17 @@ def test_page_text(page, text):
     assert page_text.page_text(page, None) == text
 
 
+def test_titles_and_leads_beside_the_body_are_kept(spark):
+    body = "<p>" + "long text " * 50 + "</p>"
+    titled = f"<div class=post><h1>Title</h1><p>lead</p><div class=body>{body}<h2>Sub</h2>{body}</div></div>"
+    plain = f"<div class=post><p>lead</p><div class=body>{body}</div></div>"
+    rows = [(k, f"http://{host}.example/{k}", f"<body><nav>menu</nav>{page}<footer>f</footer>")
+            for k, (host, page) in enumerate([("a", titled)] * 3 + [("b", plain)] * 3)]
+    texts = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in texts:
+        assert r.text.startswith("Title\n\nlead\n\nlong" if r.page_id < 3 else "lead\n\nlong") and "menu" not in r.text
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [(1, "LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "x"), (3, "a/LICENSE", "Licensed under the Apache License, Version 2.0."),
              (4, "a/d.py", "# SPDX-License-Identifier: MIT"), (5, None, None), (6, "e.py", "")]
