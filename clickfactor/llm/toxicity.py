@@ -134,17 +134,18 @@ def train(texts: Iterable[str | None], labels: np.ndarray, params: ToxicityParam
     """Fits vectors and softmax with Adam; each text's label applies to its most toxic passage.
 
     The first steps average whole texts instead, which tells toxic words from others.
+    Without texts of both labels nothing tells them apart, and every text scores 0.
     """
     ids: dict[str, int] = {}
     docs = [np.fromiter((ids.setdefault(w, len(ids)) for w in (t or "").lower().split()), np.int32) for t in texts]
     keep = [k for k, d in enumerate(docs) if len(d)]
+    labels = np.asarray(labels, float)[keep]
+    if not (labels > 0).any() or (labels > 0).all():
+        return ToxicityModel(params, np.zeros((params.buckets, params.dim), np.float32), np.zeros((params.dim, 2)), np.array([60.0, 0.0]))
     rng = np.random.default_rng(params.seed)
     vectors = rng.normal(0, 0.1, (params.buckets, params.dim)).astype(np.float32)
     softmax = rng.normal(0, 0.5, (params.dim, 2))
     bias = np.zeros(2)
-    if not keep:
-        return ToxicityModel(params, vectors, softmax, bias)
-    labels = np.asarray(labels, float)[keep]
     docs = [docs[k] for k in keep]
     grams, owner, count = _subwords(" ".join(ids), params)
     share = 1 / np.maximum(np.bincount(owner, minlength=count), 1)
@@ -189,11 +190,25 @@ def train(texts: Iterable[str | None], labels: np.ndarray, params: ToxicityParam
     return ToxicityModel(params, vectors, softmax, bias)
 
 
+def _fitting(sizes: np.ndarray, labels: np.ndarray, room: int) -> np.ndarray:
+    """Which texts fit into ``room`` characters, in order; each label has half of it and what the other leaves."""
+    fits = np.zeros(len(sizes), bool)
+    for left, label in zip((2, 1), sorted((0, 1), key=lambda y: sizes[labels == y].sum()), strict=True):
+        share = room // left
+        for k in np.flatnonzero(labels == label):
+            if sizes[k] <= share:
+                fits[k] = True
+                share -= sizes[k]
+                room -= sizes[k]
+    return fits
+
+
 def fit(texts: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
     """Trains on a sample of the labelled texts, bounded by ``per_label`` and ``sample_chars``.
 
     ``texts`` has an id and a text, ``labels`` an ``id`` and a ``label`` (above 0:
-    toxic). Null labels are left out. The sample depends on the ids alone.
+    toxic). Null labels are left out, and so are texts too long for what is left
+    of the sample. The sample depends on the ids and lengths alone.
     """
     key, text = texts.columns
     order = [F.xxhash64("id"), F.col("id")]
@@ -203,14 +218,14 @@ def fit(texts: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityPa
         return train([], np.zeros(0), params)
     ids = labels.sparkSession.createDataFrame([(k,) for k in picked], labels.select("id").schema)
     sample = texts.join(F.broadcast(ids), F.col(key) == F.col("id"), "left_semi")
-    order = [F.xxhash64(key), F.col(key)]
-    sizes = sample.select(F.col(key).alias("id"), F.coalesce(F.length(text), F.lit(0)).alias("n")).orderBy(F.xxhash64("id"), "id").collect()
-    total = np.cumsum([r.n for r in sizes])
-    fits = {r.id for r, t in zip(sizes, total, strict=True) if t <= params.sample_chars}
-    ids = labels.sparkSession.createDataFrame([(k,) for k in fits], ids.schema)
-    rows = texts.join(F.broadcast(ids), F.col(key) == F.col("id"), "left_semi").orderBy(*order)
+    sizes = sample.groupBy(F.col(key).alias("id")).agg(
+        F.sum(F.coalesce(F.length(text), F.lit(0))).alias("n"), F.count("*").alias("rows")).orderBy(*order).collect()
+    fits = _fitting(np.array([r.n for r in sizes], np.int64), np.array([picked[r.id] for r in sizes]), params.sample_chars)
+    taken = [r for r, fit in zip(sizes, fits, strict=True) if fit]
+    ids = labels.sparkSession.createDataFrame([(r.id,) for r in taken], ids.schema)
+    rows = texts.join(F.broadcast(ids), F.col(key) == F.col("id"), "left_semi").orderBy(F.xxhash64(key), key)
     # In the order of the sizes, a partition at a time.
-    return train((r[1] for r in rows.toLocalIterator()), np.array([picked[r.id] for r in sizes if r.id in fits]), params)
+    return train((r[1] for r in rows.toLocalIterator()), np.array([picked[r.id] for r in taken for _ in range(r.rows)]), params)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id") -> DataFrame:

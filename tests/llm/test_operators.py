@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickfactor.llm import (chat_format, decontamination, language_model, licences, mixing, neighbours, ngram_join,
                              page_text, toxicity, warc)
@@ -159,6 +160,20 @@ def test_toxicity_recognises_misspelt_words(seed):
     assert fresh < 0.5 < min(exact, misspelt) and empty == null and 0 <= empty < 0.5
 
 
+def test_one_long_text_leaves_the_others_in_the_toxicity_sample(spark):
+    own = random.Random(4)
+    texts = [" ".join([*own.choices(WORDS, k=20), *(["nitwit"] if k % 2 else [])]) for k in range(200)]
+    order = [r.id for r in spark.range(200).orderBy(F.xxhash64("id")).collect()]
+    texts[order[0]] = "w1 " * 100_000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "id long, label int")
+    params = toxicity.ToxicityParams(sample_chars=200_000)
+    fresh = spark.createDataFrame([(1, " ".join(own.choices(WORDS, k=20))), (2, "w5 w6 nitwit w7"), (3, "")], docs.schema)
+    assert [r.doc_id for r in toxicity.keep_clean(fresh, toxicity.fit(docs, labels, params)).orderBy("doc_id").collect()] == [1, 3]
+    for few in (labels.limit(0), labels.where("label = 1")):
+        assert toxicity.keep_clean(fresh, toxicity.fit(docs, few, params)).count() == 3
+
+
 def test_language_model_is_a_distribution(spark):
     docs = spark.createDataFrame([(k, " ".join(prose(50))) for k in range(60)] + [(98, None), (99, "")], "doc_id long, text string")
     model = language_model.fit(docs)
