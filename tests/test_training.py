@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickfactor.operators import ffm
-from clickfactor.operators.training import TrainParams, _shard_trainer, train
+from clickfactor.operators.training import TrainParams, _shard_trainer, prepare_rows, train
 
 
 def plain_sgd_row(w, g, nodes, y, eta, lam, normalize=True):
@@ -87,6 +87,19 @@ def test_training_beats_constant_predictor_and_resumes(spark, tmp_path):
     assert ffm.log_loss(scored).first().loss == pytest.approx(history[kept - 1]["valid_loss"])
 
 
+def test_large_inputs_are_trained_in_bounded_blocks(spark, tmp_path):
+    node = "array(struct(0 AS field, id % 6 AS feature, 1D AS value))"
+    many = spark.range(500_000).selectExpr("id AS row_id", "0 AS label", f"{node} AS nodes")
+    sizes = [r["count"] for r in prepare_rows(many, TrainParams())[0].groupBy("shard", "block").count().collect()]
+    assert sum(sizes) == 500_000 and max(sizes) < 1.05 * TrainParams().block_rows
+    data = planted(spark, 3000, 3)
+    params = TrainParams(epochs=3, shards=2, block_rows=400)
+    _, history, _ = train(data.where("row_id < 2400"), ffm.init_model(spark, 12, 2, 4, 7), 2, params, str(tmp_path / "s"),
+                          data.where("row_id >= 2400"))
+    share = data.where("row_id < 2400").agg(F.avg("label")).first()[0]
+    assert history[-1]["valid_loss"] < ffm.constant_loss_on(data.where("row_id >= 2400"), share)
+
+
 def test_early_stop_keeps_previous_epoch(spark, tmp_path):
     data = planted(spark, 1500, 5)
     train_rows = data.where(F.col("row_id") < 1000)
