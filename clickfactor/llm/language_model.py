@@ -34,7 +34,6 @@ STEPS = 4096  # quantised logarithms to each power of ten
 @dataclass(frozen=True)
 class LanguageModelParams:
     discount: float = 0.75
-    least_pairs: int = 2  # rarer word pairs are left to the single words
     shard_tokens: int = 1_500_000  # training tokens for each shard, about
 
 
@@ -186,8 +185,7 @@ def fit(texts: DataFrame, text: str = "text", params: LanguageModelParams = Lang
     def build_pairs(frame: pd.DataFrame) -> pd.DataFrame:
         first, second, amount = _unpack(frame)
         (first, second), amount = _sums((first, second), amount)
-        often = amount >= params.least_pairs
-        first, second, kept = first[often], second[often], amount[often] - params.discount
+        kept = amount - params.discount
         if not len(first):
             return pd.DataFrame(columns=["file", "level", "shard", "first", "second", "amount"])
         contexts, starts = np.unique(first, return_index=True)
@@ -236,7 +234,7 @@ class Trie:
                 yield shard, order[low:high]
 
     def word(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts, and the mass each word leaves for words that don't follow it often; 0 and 1 if unknown."""
+        """Counts, and the mass each word leaves for words that never followed it; 0 and 1 if unknown."""
         counts, free = np.zeros(len(words), np.int64), np.ones(len(words))
         for shard, at in self._by_shard(_shard(words, len(self.words)), self.words):
             place = np.minimum(np.searchsorted(shard["words"], words[at]), len(shard["words"]) - 1)

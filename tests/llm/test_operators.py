@@ -191,6 +191,13 @@ def test_language_model_is_a_distribution(spark):
     assert {r.doc_id: r.n_tokens for r in language_model.score(docs, model).collect()}[98] == 1
 
 
+def test_word_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, "red green blue"), (2, "green red")], "doc_id long, text string")
+    trie = language_model.Trie(language_model.fit(docs))
+    tokens, _ = language_model._joined(list(language_model._tokens(["red green blue"])))
+    assert trie.follow(tokens[:-1], tokens[1:]) == pytest.approx([0.25] * 3, abs=0.001)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert ngram_join.near_duplicates(empty).count() == 0 and mixing.mix(empty).count() == 0
