@@ -1,7 +1,7 @@
 """The licence of every file of a source tree, in DataFrame operations only.
 
-Lines that name a licence, and the whole text of licence files, are compared
-with known notices by the cosine of sparse TF-IDF vectors. A file without a
+Lines that name a licence, the comment at the head of a file, and the whole text
+of licence files are compared with known notices and full licence texts by the cosine of sparse TF-IDF vectors. A file without a
 notice of its own takes the licence of the nearest directory above it that
 holds a licence file.
 
@@ -11,6 +11,8 @@ Repeated rows give repeated results; ties go to the licence first by name.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,24 @@ NOTICES = [
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0"),
 ]
+# Longer headers of source files.
+NOTICES += [
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+     compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+     Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+     an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+     specific language governing permissions and limitations under the License."""),
+    *((name, f"""This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+     Public License as published by the Free Software Foundation; either version {version} of the License, or (at your
+     option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+     without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
+     License for more details. You should have received a copy of the GNU General Public License along with this program.""")
+      for name, version in (("GPL-2.0", 2), ("GPL-3.0", 3))),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+     was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+]
+NOTICES += [(f.stem, f.read_text("utf-8")) for f in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))]
+COMMENT = r"^\s*(#|//|/?\*|--|;|%|<!--)"
 NAMES_LICENCE = r"(?i)licen[cs]|copyright|\bCC[ -]?(BY|0)|public domain"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 
@@ -84,7 +104,11 @@ def file_licences(files: DataFrame, key: str = "file_id", path: str = "path", te
     names = F.split(F.col("path"), "/")
     is_licence = F.coalesce(F.element_at(names, -1).rlike(LICENCE_FILE), F.lit(False))
     lines = F.filter(F.split(F.col("text"), r"\r?\n"), lambda x: x.rlike(NAMES_LICENCE))
-    passages = F.when(is_licence, F.array_append(lines, F.col("text"))).otherwise(lines)
+    every = F.split(F.col("text"), r"\r?\n")
+    code = F.array_position(F.transform(every, lambda x: x.rlike(COMMENT)), False)  # the first line that is no comment, or 0
+    header = F.array_join(F.slice(every, 1, F.when(code > 0, code - 1).otherwise(F.size(every)).cast("int")), "\n")
+    stating = F.when(header.rlike(NAMES_LICENCE), F.array_append(lines, header)).otherwise(lines)
+    passages = F.when(is_licence, F.array_append(stating, F.col("text"))).otherwise(stating)
     rows = files.select(F.col(key).alias("key"), F.col(path).alias("path"), F.col(text).alias("text"))
     stated = store(rows.where(F.col("text").rlike(NAMES_LICENCE) | is_licence).select(
         "key", "path", is_licence.alias("is_licence"), F.explode(F.array_distinct(passages)).alias("text")), "notices")

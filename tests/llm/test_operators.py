@@ -135,6 +135,16 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert found == {1: ("MIT", "file"), 2: ("Apache-2.0", "a"), 3: ("Apache-2.0", "file"), 4: ("MIT", "file"), 5: (None, None), 6: ("MIT", "")}
 
 
+def test_whole_licence_texts_and_headers_are_recognised(spark):
+    texts = dict(licences.NOTICES)  # the full texts come last
+    # Made-up copyright holders.
+    full = {name: f"Copyright (c) 2020 Some Body\n\n{texts[name]}" for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "GPL-3.0")}
+    files = [(name, f"{name}/LICENSE", text) for name, text in full.items()] + [(f"{name} below", f"{name}/a/b.c", "int x;") for name in full]
+    files.append(("MIT header", "c.py", "".join(f"# {line}\n" for line in full["MIT"].split("\n")) + "x = 1\n" * 500))
+    found = licences.file_licences(spark.createDataFrame(files, "file_id string, path string, text string")).collect()
+    assert {r.file_id: r.licence for r in found} == {f[0]: f[0].split(" ")[0] for f in files}
+
+
 def test_nearest_neighbours_reach_recall(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 16))
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)]
