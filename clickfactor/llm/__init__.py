@@ -12,6 +12,8 @@ Each module holds one operator that takes and returns DataFrames:
 - ``licences``: licence of every file of a source tree
 - ``neighbours``: approximate nearest neighbours over a neighbour graph
 - ``mixing``: sampling sources to target weights
+- ``vector_codes``: short codes for vectors, from codebooks of their parts
+- ``importance``: drawing the documents that resemble a target collection
 
 ``jobs`` applies them to a folder of Parquet tables.
 """

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfactor.llm import decontamination, language_model, mixing, neighbours, ngram_join, page_text, toxicity, warc
+from clickfactor.llm import (decontamination, importance, language_model, mixing, neighbours, ngram_join, page_text, toxicity, vector_codes,
+                             warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +75,13 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four parts for every embedding, and how much it loses."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all longer documents that most resembles the benchmark, drawn at random by importance."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
