@@ -4,6 +4,7 @@ Each module holds one operator that takes and returns DataFrames:
 
 - ``toxicity``: subword-embedding toxicity scores
 - ``ngram_join``: near-duplicate groups by exact Jaccard similarity of word shingles
+- ``lsh_forest``: near-duplicate groups by sorted MinHash signatures
 - ``language_model``: n-gram log probabilities from a compact trie
 - ``page_text``: main text of web pages by paths that a host's pages agree on
 - ``chat_format``: chat markup with a loss mask

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfactor.llm import (decontamination, importance, language_model, mixing, neighbours, ngram_join, page_text, toxicity, vector_codes,
-                             warc)
+from clickfactor.llm import (decontamination, importance, language_model, lsh_forest, mixing, neighbours, ngram_join, page_text, toxicity,
+                             vector_codes, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,9 @@ def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The tenth of all longer documents that most resembles the benchmark, drawn at random by importance."""
     return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents by an LSH forest, similar in 0.85 or more of their 3-word shingles; one of each is kept."""
+    groups = lsh_forest.near_duplicates(_table(spark, folder, "documents"), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
