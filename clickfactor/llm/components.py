@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import store
+from clickfactor.llm.storage import discard, store
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -17,6 +17,7 @@ def components(edges: DataFrame) -> DataFrame:
     both = store(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
     labels = store(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
         "node", F.least("node", "near").alias("component")), "labels")
+    last = labels
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
         lower = labels.join(near, F.col("node") == F.col("a")).select(
@@ -24,6 +25,8 @@ def components(edges: DataFrame) -> DataFrame:
         jump = labels.select(F.col("node").alias("to"), F.col("component").alias("beyond"))
         step = store(lower.join(jump, F.col("component") == F.col("to")).select(
             "node", "old", F.least("component", "beyond").alias("component")), "labels")
-        labels = step.select("node", "component")
+        discard(last)
+        last, labels = step, step.select("node", "component")
         if step.where("component != old").isEmpty():
+            discard(both)
             return labels

@@ -29,7 +29,7 @@ MATCH, MISMATCH, GAP = 2, -1, 1
 
 @dataclass(frozen=True)
 class DecontaminationParams:
-    gram: int = 3  # words in a seed
+    gram: int = 2  # words in a seed; at half of a full score, two neighbouring words always match
     least: float = 0.5  # of the score of a full copy
     shortest: int = 5  # words of an item
 
@@ -142,5 +142,5 @@ def _find(rows: DataFrame, items: DataFrame, schema: str, params: Decontaminatio
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The documents that contain no item, with all their columns."""
-    found = store(find_items(docs, items, key, **options).select(F.col(key).alias("_found")).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(found), F.col(key) == F.col("_found"), "left_anti")
+    found = store(find_items(docs, items, key, **options).select(F.col(key).alias("found")).distinct(), "contaminated")
+    return docs.join(broadcast_if_small(found), docs[key] == found["found"], "left_anti")

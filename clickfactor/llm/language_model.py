@@ -203,7 +203,7 @@ def fit(texts: DataFrame, text: str = "text", params: LanguageModelParams = Lang
         (word,), amount = _sums((word,), amount)
         context, _, part = _unpack(frame[frame["level"] == 3], np.float64)
         mass = np.bincount(np.searchsorted(word, context), part, len(word))
-        free = np.round((1 - mass / amount) * 65535).astype(np.uint16)
+        free = np.round(-np.log10(np.maximum(1 - mass / amount, 1e-15)) * STEPS).astype(np.uint16)
         name = _write(folder, {"words": word, "counts": amount.astype(np.uint32 if amount.max() < 1 << 32 else np.uint64), "free": free})
         return pd.DataFrame({"file": [f"{frame['shard'].iloc[0]}!{name}"], "tokens": [amount.sum()], "distinct": [len(word)]})
 
@@ -240,7 +240,7 @@ class Trie:
             place = np.minimum(np.searchsorted(shard["words"], words[at]), len(shard["words"]) - 1)
             known = shard["words"][place] == words[at]
             counts[at[known]] = shard["counts"][place[known]]
-            free[at[known]] = shard["free"][place[known]] / 65535
+            free[at[known]] = 10.0 ** -(shard["free"][place[known]] / STEPS)
         return counts, free
 
     def follow(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:

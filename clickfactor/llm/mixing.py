@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfactor.llm.storage import store
+from clickfactor.llm.storage import broadcast_if_small, store
 from clickfactor.session import cut_lineage
 
 
@@ -39,12 +39,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), turn)
     ranked = totals.withColumn("weight", weight).withColumn("full_at", most * F.col("source_size") / F.col("weight"))
     before = Window.orderBy("full_at", F.col("source").asc_nulls_last())
+    ranked = ranked.withColumn("place", F.row_number().over(before))
     rest = before.rowsBetween(0, Window.unboundedFollowing)
     filled = F.coalesce(F.sum(most * F.col("source_size")).over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     level = (F.sum("source_size").over(Window.partitionBy()) - filled) / F.sum("weight").over(rest)
     levels = ranked.withColumn("level", level)
-    # The first source that its level doesn't fill sets the level of all.
-    common = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(Window.partitionBy())["level"]
+    # The first source that its level doesn't fill sets the level of all; without one, all are full.
+    common = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("place", "level"))).over(Window.partitionBy())["level"]
     return levels.withColumn("common", common).select(
         "source", "source_size",
         F.least(most * F.col("source_size"), F.col("weight") * F.col("common")).cast("double").alias("target"))
@@ -84,9 +85,10 @@ def systematic_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def mix(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The documents of the mix: each row as often as its copies, numbered by ``copy`` from 1.
 
-    All columns stay, but for one already named ``copy``.
+    All columns stay, but for one already named ``copy``. Rows with the same key are
+    repeated alike, as often as the one with the most copies.
     """
-    copies = systematic_copies(docs, key, **options).where("copies > 0").select(
-        F.col(key).alias("_key"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_copies")).dropDuplicates(["_key"])
-    taken = docs.join(store(copies, "copies"), F.col(key) == F.col("_key"))
-    return taken.select(*[docs[c] for c in docs.columns if c != "copy"], F.explode("_copies").alias("copy"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "copy"]).alias("row"))
+    copies = systematic_copies(docs, key, **options).where("copies > 0").groupBy(F.col(key).alias("key")).agg(F.max("copies").cast("int").alias("copies"))
+    taken = rows.join(broadcast_if_small(store(copies, "copies")), F.col(f"row.`{key}`").eqNullSafe(F.col("key")))
+    return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))

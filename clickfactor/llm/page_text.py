@@ -29,7 +29,7 @@ BLOCKS = HEADINGS | {
     "fieldset", "figcaption", "figure", "footer", "form", "head", "header", "hr", "html", "li", "main", "menu", "nav",
     "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul"}
 SPACED = {"br", "td", "th", "option"}  # part words without starting a block
-UNREAD = "script|style|template|noscript|iframe|svg|math|textarea|select|button|title|object|canvas|audio|video"
+UNREAD = "script|style|template|noscript|iframe|svg|textarea|select|button|title|object|canvas|audio|video"
 LEFT_OUT = {"aside", "dialog", "footer", "form", "head", "header", "menu", "nav"}
 LEFT_OUT_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation", "search"}
 LEFT_OUT_WORDS = {
@@ -38,13 +38,14 @@ LEFT_OUT_WORDS = {
     "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion",
     "recommended", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget"}
-KEPT = {"html", "body", "main", "article"}  # their classes describe the layout, not themselves
+DATA = {"table", "tbody", "thead", "tfoot", "tr", "figure", "caption"}  # hold content, whatever their classes share with menus
+KEPT = DATA | {"html", "body", "main", "article"}  # their classes describe the layout, not themselves
 CLOSED_BY_SAME = {"li", "dt", "dd", "tr", "p"}
 
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|$)|<(?P<unread>{UNREAD})\b[^>]*(?:>.*?(?:</(?P=unread)\s*>|$)|$)"
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:"[^"]*(?:"|$)|'[^']*(?:'|$)|[^>"'])*)(?:>|$)|<[!?/][^>]*(?:>|$)""", re.S | re.I)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"'>]+)))?""")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -54,6 +55,7 @@ class Element:
     path: str  # generalised
     parent: int
     left_out: bool
+    header: bool  # a header by its tag, or by nothing but that word in its names
     in_article: bool
     chars: int = 0  # of main text inside
 
@@ -63,18 +65,23 @@ def _left_out(tag: str, attributes: dict[str, str]) -> bool:
         return True
     if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true":
         return True
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    for name in names.split() if tag not in KEPT else ():
+    return tag not in KEPT and bool(_telling_words(attributes))
+
+
+def _telling_words(attributes: dict[str, str]) -> set[str]:
+    """Words in an element's classes and id that tell that it isn't main text."""
+    found = set()
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {w.lower() for w in WORD.findall(name)}
-        if words & LEFT_OUT_WORDS and not words & {"has", "no", "with", "without"}:
-            return True
-    return False
+        if not words & {"has", "no", "with", "without"}:
+            found |= words & LEFT_OUT_WORDS
+    return found
 
 
 def read_page(page: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
     """The page's block elements, and its main text as blocks (element, text) in page order."""
     page = page or ""
-    elements = [Element("", "", -1, False, False)]
+    elements = [Element("", "", -1, False, False, False)]
     stack, blocks, words = [0], [], []
 
     def flush() -> None:
@@ -84,7 +91,7 @@ def read_page(page: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
         heading = any(elements[e].tag in HEADINGS for e in stack[-3:])
         # A heading in an article's own header is the article's title.
         title = heading and elements[at].in_article and all(
-            elements[e].tag == "header" or not _marks(elements, e) for e in stack)
+            elements[e].header or not _marks(elements, e) for e in stack)
         if text and (title or not elements[at].left_out):
             blocks.append((at, text))
             for e in stack:
@@ -119,6 +126,7 @@ def read_page(page: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
         above = elements[stack[-1]]
         label = ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in attributes.get("class", "").split())])
         elements.append(Element(tag, f"{above.path}>{label}", stack[-1], above.left_out or _left_out(tag, attributes),
+                                tag == "header" or tag not in LEFT_OUT and _telling_words(attributes) == {"header"},
                                 above.in_article or tag in ("article", "main")))
         stack.append(len(elements) - 1)
     words.append(html.unescape(page[place:]))

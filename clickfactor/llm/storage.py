@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,36 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(ARROW_ROWS, "1000")
 
 
+_stored: list[tuple[DataFrame, str]] = []  # tables written in this run, and the new folder of each
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """The rows, written once to the shared checkpoint folder and read from there.
 
     Unlike a checkpoint, the table's size is then known when later joins are planned.
     """
-    path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(f"{folder}/table")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+    _stored.append((table, folder))
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes tables that ``store`` returned in this run and that nothing reads any more."""
+    for entry in [e for e in _stored if any(e[0] is t for t in tables)]:
+        table, folder = entry
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        _stored.remove(entry)
+
+
+@contextmanager
+def stored_tables() -> Iterator[list[DataFrame]]:
+    """Lists the tables that ``store`` writes inside the block, once the block ends."""
+    before, made = len(_stored), []
+    yield made
+    made += [table for table, _ in _stored[before:]]
 
 
 def open_folder(uri: str):
@@ -48,6 +71,8 @@ def slices(frames: Iterable[pd.DataFrame], rows: int = 1000) -> Iterator[pd.Data
             yield frame.iloc[start:start + rows]
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
-    """Marks narrow rows for broadcast if there are few; otherwise Spark plans the join by itself."""
-    return F.broadcast(df) if df.count() <= rows else df
+def broadcast_if_small(df: DataFrame, limit: int = 64 << 20) -> DataFrame:
+    """Marks rows for broadcast if they measure no more than ``limit`` bytes; otherwise Spark plans the join by itself."""
+    texts = [F.coalesce(F.sum(F.octet_length(f.name)), F.lit(0)) for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    size = df.agg(sum(texts, F.count("*") * 8 * len(df.columns))).first()[0]
+    return F.broadcast(df) if size <= limit else df

@@ -246,5 +246,5 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str =
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id", least: float = 0.5) -> DataFrame:
     """The documents that score below ``least``, with all their columns. Rows of one key go together."""
-    toxic = store(score(docs, model, text, key).where(F.col("score") >= least).select(F.col(key).alias("_toxic")).distinct(), "toxic")
-    return docs.join(broadcast_if_small(toxic), F.col(key) == F.col("_toxic"), "left_anti")
+    toxic = store(score(docs, model, text, key).where(F.col("score") >= least).select(F.col(key).alias("toxic")).distinct(), "toxic")
+    return docs.join(broadcast_if_small(toxic), docs[key] == toxic["toxic"], "left_anti")
