@@ -18,6 +18,28 @@ from clickfactor.session import cut_lineage
 _LOCAL_BITS = 33
 
 
+# Largest table (in bytes) that is broadcast after it was measured.
+BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_within(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Marks a table for broadcast if it measures no more than ``limit`` bytes; beyond, Spark plans a shuffle join."""
+    texts = [F.coalesce(F.sum(F.octet_length(f.name)), F.lit(0)) for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    size = df.agg(sum(texts, F.count(F.lit(1)) * 8 * len(df.columns))).first()[0]
+    return F.broadcast(df) if size <= limit else df
+
+
+def distinct_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of every distinct row.
+
+    Rows are told apart by 128 bits of hash over all columns, so long texts outside ``keep`` aren't shuffled.
+    """
+    # Hashes skip NULLs, so their places count as a value of their own.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    marks = [F.xxhash64(F.lit(seed), nulls, *df.columns).alias(f"_hash{seed}") for seed in (1, 2)]
+    return df.select(*keep, *marks).dropDuplicates(["_hash1", "_hash2"]).drop("_hash1", "_hash2")
+
+
 def order_columns(cols: list[str], nulls_first: bool = True) -> list[Column]:
     return [F.asc_nulls_first(c) if nulls_first else F.asc_nulls_last(c) for c in cols]
 

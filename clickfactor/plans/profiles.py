@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickfactor.functions.columns import confidence_class, ratio, valid_category
-from clickfactor.operators import audits, profiling
+from clickfactor.operators import audits, factors, profiling
 from clickfactor.operators.enrichment import domain_chunks, stats_totals
 from clickfactor.session import cut_lineage, work_dir
 from clickfactor.sources.store import CORRUPT, read_delimited, write_delimited
@@ -45,6 +45,11 @@ def daily_keyword_ctr(spark: SparkSession, folder: str) -> DataFrame:
     return audits.daily_keyword_ctr(t.impressions, t.ad_clicks, t.click_status)
 
 
+def click_factor_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks of every frequent factor value and pair of values beside what their positions explain."""
+    return factors.click_factors(Tables(spark, folder).impressions)
+
+
 def position_ctr_by_template(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return audits.position_ctr_by_template(t.impressions, t.page_templates, t.position_bias)
