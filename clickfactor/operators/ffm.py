@@ -30,7 +30,6 @@ from clickfactor.session import ship_package
 
 # Largest model (in bytes of its weight arrays) that is broadcast for scoring.
 BROADCAST_BYTES = 64 << 20
-BROADCAST_ROWS = 1_000_000
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("feature", T.LongType()),
@@ -63,7 +62,7 @@ def max_nodes(instances: DataFrame) -> int:
 
 
 def attach_weights(instances: DataFrame, model: DataFrame, key: list[str],
-                   broadcast_rows: int = BROADCAST_ROWS, model_rows: int | None = None,
+                   broadcast_rows: int | None = None, model_rows: int | None = None,
                    width: int | None = None) -> DataFrame:
     """Adds ``terms``: per node (field, value, w), in node order; w is NULL for unknown features.
 
@@ -74,9 +73,12 @@ def attach_weights(instances: DataFrame, model: DataFrame, key: list[str],
     ``broadcast_rows`` is broadcast once; a larger one is joined by shuffle on
     the feature. ``width`` is accepted for callers that know the node count.
     """
-    n_model = int(model.agg(F.count(F.lit(1))).first()[0]) if model_rows is None else model_rows
+    if model_rows is None or broadcast_rows is None:
+        n, m, k = model_dims(model)
+        model_rows = n if model_rows is None else model_rows
+        broadcast_rows = broadcast_limit(m, k) if broadcast_rows is None else broadcast_rows
     weights = model.select(F.col("feature").alias("_feature"), F.col("w").alias("_w"))
-    if n_model <= broadcast_rows:
+    if model_rows <= broadcast_rows:
         weights = F.broadcast(weights)
     keyed = instances.repartition(*key)
     exploded = keyed.select(*key, F.posexplode("nodes").alias("_pos", "_node"))
@@ -165,7 +167,7 @@ def margin_column(terms: str, m: int, k: int, normalize: bool = True) -> Column:
 
 def broadcast_limit(m: int, k: int, limit_bytes: int = BROADCAST_BYTES) -> int:
     """Most model rows whose weight arrays fit in ``limit_bytes``."""
-    return max(1, limit_bytes // (m * k * 8 + 64))
+    return max(1, limit_bytes // (max(m * k, 1) * 8 + 64))
 
 
 def score(instances: DataFrame, model: DataFrame, key: list[str], normalize: bool = True,
@@ -195,17 +197,17 @@ def keep_fields(instances: DataFrame, field_ids: list[int]) -> DataFrame:
 
 
 def field_subset_score(instances: DataFrame, model: DataFrame, key: list[str], field_ids: list[int],
-                       broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                       broadcast_rows: int | None = None) -> DataFrame:
     """Margin over the given fields only, normalized over those nodes, without the sigmoid."""
     ship_package(instances.sparkSession)
     n, m, k = model_dims(model)
     subset = keep_fields(instances, field_ids)
-    with_terms = attach_weights(subset, model, key, min(broadcast_rows, broadcast_limit(m, k)), n)
+    with_terms = attach_weights(subset, model, key, broadcast_limit(m, k) if broadcast_rows is None else broadcast_rows, n)
     return with_terms.withColumn("score", margin_column("terms", m, k, True)).drop("terms", "nodes")
 
 
 def field_interactions(instances: DataFrame, model: DataFrame, key: list[str],
-                       broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                       broadcast_rows: int | None = None) -> DataFrame:
     """Mean and mean absolute contribution to the margin of each field pair.
 
     A pair's contribution in one instance is the sum of r * pair term over its
@@ -228,7 +230,7 @@ def field_interactions(instances: DataFrame, model: DataFrame, key: list[str],
 
 
 def batch_step(instances: DataFrame, model: DataFrame, key: list[str], k: int, eta: float, lam: float,
-               normalize: bool = True, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+               normalize: bool = True, broadcast_rows: int | None = None) -> DataFrame:
     """One batch gradient step at fixed weights with AdaGrad step sizes (accumulators start at 1).
 
     For each node pair a < b, coordinate (j_a, f_b) receives

@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -83,8 +84,22 @@ def local_path(uri: str) -> str | None:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables."""
-    root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/clickfactor/{name}-{uuid.uuid4().hex[:12]}"
+    return _folder(spark, checkpoint_root(spark).rstrip("/") + f"/clickfactor/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def lasting_dir(spark: SparkSession, name: str, *identity: object) -> str:
+    """The folder of a job that goes on where it stopped, also from another application.
+
+    Jobs of one name share the folder only if all parts of their ``identity`` (inputs and parameters) agree.
+    """
+    # Each application's checkpoint root is a folder of its own below the configured one.
+    shared = checkpoint_root(spark).rstrip("/").rpartition("/")[0]
+    digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
+    return _folder(spark, f"{shared}/clickfactor/{name}-{digest}")
+
+
+def _folder(spark: SparkSession, path: str) -> str:
+    """Makes the folder, on a local or shared file system."""
     local = local_path(path)
     if local is not None:
         os.makedirs(local, exist_ok=True)

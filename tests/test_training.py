@@ -6,12 +6,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from clickfactor.operators import ffm
-from clickfactor.operators.training import TrainParams, _shard_trainer, prepare_rows, train
+from clickfactor.operators.training import Learner, TrainParams, train
+from clickfactor.session import cut_lineage
 
 
 def plain_sgd_row(w, g, nodes, y, eta, lam, normalize=True):
@@ -41,18 +41,16 @@ def test_shard_update_equals_plain_loop():
     m, k = 3, 2
     rng = np.random.default_rng(0)
     w0 = rng.uniform(0, 0.7, size=(3, m, k))
-    row = [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 2.0)]
-    rows = pd.DataFrame({"row_id": [0], "label": [1], "fi": [np.array([0, 1, 2])],
-                         "ji": [np.array([0, 1, 2])], "vi": [np.array([1.0, 1.0, 2.0])]})
-    weights = pd.DataFrame({"feature": [0, 1, 2], "wv": list(w0.reshape(3, m * k)),
-                            "gv": list(np.ones((3, m * k)))})
-    out = _shard_trainer(m, k, 0.2, 2e-5, True, 1, 1)((0,), rows, weights)
+    rows = [[(0, 0, 1.0), (1, 1, 1.0), (2, 2, 2.0)], [(0, 1, 1.0), (2, 0, 0.5)]]
+    learner = Learner(np.array([2, 0, 1]), w0[[2, 0, 1]].ravel(), np.ones(3 * m * k), m, TrainParams(k=k))
+    fields, features, values = (np.array(x) for x in zip(*[node for row in rows for node in row], strict=True))
+    learner.learn(np.array([1, 0]), np.array([3, 2]), fields, features, values)
     w, g = w0.copy(), np.ones_like(w0)
-    t = plain_sgd_row(w, g, row, 1.0, 0.2, 2e-5)
-    got = np.stack(out[out.feature >= 0].sort_values("feature")["w"].to_numpy()).reshape(3, m, k)
-    assert np.allclose(got, w)
-    loss = out[out.feature < 0]["loss"].iloc[0]
-    assert loss == pytest.approx(math.log1p(math.exp(-t)))
+    loss = sum(math.log1p(math.exp(-y * plain_sgd_row(w, g, row, y, 0.2, 2e-5))) for row, y in zip(rows, (1.0, -1.0), strict=True))
+    result = learner.result().to_pandas()
+    assert np.allclose(np.stack(result["w"][:3]).reshape(3, m, k), w)
+    assert np.allclose(np.stack(result["grown"][:3]).reshape(3, m, k), g - 1)
+    assert result["loss"].iloc[3] == pytest.approx(loss) and result["rows"].iloc[3] == 2
 
 
 def planted(spark, n_rows, seed):
@@ -87,17 +85,30 @@ def test_training_beats_constant_predictor_and_resumes(spark, tmp_path):
     assert ffm.log_loss(scored).first().loss == pytest.approx(history[kept - 1]["valid_loss"])
 
 
-def test_large_inputs_are_trained_in_bounded_blocks(spark, tmp_path):
-    node = "array(struct(0 AS field, id % 6 AS feature, 1D AS value))"
-    many = spark.range(500_000).selectExpr("id AS row_id", "0 AS label", f"{node} AS nodes")
-    sizes = [r["count"] for r in prepare_rows(many, TrainParams())[0].groupBy("shard", "block").count().collect()]
-    assert sum(sizes) == 500_000 and max(sizes) < 1.05 * TrainParams().block_rows
-    data = planted(spark, 3000, 3)
-    params = TrainParams(epochs=3, shards=2, block_rows=400)
-    _, history, _ = train(data.where("row_id < 2400"), ffm.init_model(spark, 12, 2, 4, 7), 2, params, str(tmp_path / "s"),
-                          data.where("row_id >= 2400"))
-    share = data.where("row_id < 2400").agg(F.avg("label")).first()[0]
-    assert history[-1]["valid_loss"] < ffm.constant_loss_on(data.where("row_id >= 2400"), share)
+def test_an_epoch_takes_as_many_rounds_for_more_rows(spark, tmp_path):
+    jobs = []
+    for n in (600, 6000):
+        group = f"epoch-{n}"
+        data = cut_lineage(planted(spark, n, 3))
+        spark.sparkContext.setJobGroup(group, "training")
+        train(data, ffm.init_model(spark, 12, 2, 4, 7), 2, TrainParams(epochs=1, shard_rows=500), str(tmp_path / group))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[0] == jobs[1]
+
+
+@pytest.mark.parametrize("shards", [1, 8])
+def test_many_shards_keep_the_pace(spark, tmp_path, shards):
+    data = planted(spark, 6000, 3)
+    _, history, _ = train(data.where("row_id < 5000"), ffm.init_model(spark, 12, 2, 4, 7), 2, TrainParams(epochs=5, shards=shards),
+                          str(tmp_path / "s"), data.where("row_id >= 5000"))
+    share = data.where("row_id < 5000").agg(F.avg("label")).first()[0]
+    assert history[-1]["valid_loss"] < 0.95 * ffm.constant_loss_on(data.where("row_id >= 5000"), share)
+
+
+def test_shards_follow_rows_and_cores():
+    params = TrainParams()
+    assert [params.shards_for(n, 1000) for n in (0, params.shard_rows, 10 ** 6, 10 ** 12)] == [1, 1, 16, 1000]
 
 
 def test_early_stop_keeps_previous_epoch(spark, tmp_path):
