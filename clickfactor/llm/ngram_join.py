@@ -21,11 +21,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfactor.llm.components import components
-from clickfactor.llm.storage import broadcast_if_small, prepare_workers, slices, store
+from clickfactor.llm.storage import broadcast_if_small, discard, prepare_workers, slices, store
 from clickfactor.llm.words import hash_texts, mix, ngram_hashes
 
 FREQUENT_SHARE = 500  # a shingle in one of so many documents is frequent
@@ -203,10 +203,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     frequent = described.where("gram is not null").groupBy("gram").agg(F.sum("docs").alias("docs")).orderBy(F.desc("docs"), "gram").limit(FREQUENT)
     order = spark.sparkContext.broadcast(np.array([r.gram for r in frequent.collect()][::-1], np.int64).view(np.uint64))
 
-    firsts = store(_firsts(rows, words, percent, order), "first-shingles")
-    several = firsts.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("gram")
-    several = broadcast_if_small(store(several, "shared-shingles"))
-    met = store(firsts.join(several, "gram").distinct(), "meetings")
+    # One exchange by shingle finds the shingles that several sets share, and their rows.
+    of_gram = Window.partitionBy("gram")
+    firsts = _firsts(rows, words, percent, order).withColumns({"low": F.min("node").over(of_gram), "high": F.max("node").over(of_gram)})
+    met = store(firsts.where("low < high").drop("low", "high").dropDuplicates(["gram", "node"]), "meetings")
 
     # The documents whose sets are compared, one for each set.
     chosen = members.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
@@ -232,13 +232,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = broadcast_if_small(store(chosen.join(nodes, "node").select("key").distinct(), "wanted-sets"))
         sets = store(rows.join(wanted, "key").select("text").mapInPandas(as_paths, "node long, grams binary"), "paths")
-        return _linked(pairs, sets, percent)
+        links = store(_linked(pairs, sets, percent), "links")
+        discard(sets)
+        return links
 
     hubs = met.groupBy("gram").agg(F.min(F.struct((F.col("place") / F.col("n")).alias("rare"), "node", "n", "place")).alias("hub")).select("gram", "hub.*")
     pairs = met.alias("x").join(hubs.alias("y"), "gram").where((F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     pairs = store(pairs, "first-pairs")
-    links = store(linked(pairs), "first-links")
+    links = linked(pairs)
 
     groups = broadcast_if_small(components(links))
     placed = store(met.join(groups, "node", "left").select("gram", "node", "n", "place", F.coalesce("component", "node").alias("component")), "grouped")
@@ -248,6 +250,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
     more = store(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "more-pairs")
     groups = components(links.union(linked(more)))
+    discard(met, placed, profiles)
 
     grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = store(grouped.where("component is not null").groupBy("component").agg(F.min("key").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n"), "least-keys")
@@ -258,5 +261,5 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 def keep_one(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The documents with the smallest key of their group, with all their columns."""
     groups = near_duplicates(docs, key, **options)
-    others = store(groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_other")).distinct(), "near-copies")
-    return docs.join(broadcast_if_small(others), F.col(key) == F.col("_other"), "left_anti")
+    others = store(groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("other")).distinct(), "near-copies")
+    return docs.join(broadcast_if_small(others), docs[key] == others["other"], "left_anti")
