@@ -21,7 +21,7 @@ from clickfactor.sources.tables import IMPRESSION_COLUMNS, Tables
 # Total order of labelled rows: view, position, keyword, hour, then the other columns.
 ROW_ORDER = ["view_id", "kwp", "kid", "ts"] + [c for c in IMPRESSION_COLUMNS
                                                if c not in ("view_id", "kwp", "kid", "ts")]
-INSTANCE_KEY = ["row_id", "view_id", "kwp", "kid", "label", "ts", "canonical_url_hash"]
+INSTANCE_KEY = ["row_id", "view_id", "kwp", "kid", "label", "ts", "canonical_url_hash", "template_page_id"]
 # Day key before which the first dictionary is fitted when extending it.
 EXTENSION_DAY = 20260315
 SEED = 42
