@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickfactor.functions.columns import confidence_class, ratio, valid_category
-from clickfactor.operators import audits, factors, profiling
+from clickfactor.operators import audits, factors, profiling, reach
 from clickfactor.operators.enrichment import domain_chunks, stats_totals
 from clickfactor.session import cut_lineage, work_dir
-from clickfactor.sources.store import CORRUPT, read_delimited, write_delimited
+from clickfactor.sources.store import CORRUPT, overwrite_partitions, read_delimited, write_delimited
 from clickfactor.sources.tables import IMPRESSION_COLUMNS, Tables
 
 # Impression-support threshold of the extract and the minimum-support filter.
@@ -60,6 +60,18 @@ def approx_distinct_visitors_per_domain(spark: SparkSession, folder: str) -> Dat
     return profiling.approx_distinct(imp, "domain_name", "visitor_id", name="visitors")
 
 
+def renew_summaries(impressions: DataFrame, path: str) -> None:
+    """Stores the visitor summaries of the days that the rows hold, and leaves all other days as they are."""
+    overwrite_partitions(reach.daily_summaries(impressions), path, ["day"])
+
+
+def visitor_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors of each domain, and of all, in windows of 1, 7 and 28 days, from stored daily summaries."""
+    path = os.path.join(work_dir(spark, "visitor-summaries"), "days")
+    renew_summaries(Tables(spark, folder).impressions, path)
+    return reach.window_reach(spark.read.schema("domain_name string, visitors binary, day long").parquet(path))
+
+
 def approx_daily_impression_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     stats = Tables(spark, folder).daily_stats
     q = profiling.approx_quantiles(stats, "stats_day", "scaled_impression", [0.5, 0.9])
