@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfactor.functions.columns import day_key, in_hour_range
+from clickfactor.operators.layout import broadcast_within
 
 # Impression columns that identify a distinct impression, in output order.
 COLLAPSE_KEYS = [
@@ -135,11 +136,13 @@ def label_impressions(impressions: DataFrame, clicks: DataFrame, click_status: D
     map-side, so neither a large view nor the NULL group reaches one task
     before it is reduced.
     """
-    viewed = impressions.where(F.col("view_id").isNotNull())
+    counts = count_clicks(clicks, click_status, d1, d2)
+    clicked = counts.where(F.col("view_id").isNotNull()).select("view_id").distinct()
+    # Views without a click are dropped before the shuffle on all columns.
+    viewed = impressions.join(broadcast_within(clicked), "view_id", "left_semi").select(*impressions.columns)
     unviewed = impressions.where(F.col("view_id").isNull())
     collapsed = collapse_impressions(viewed, d1, d2)
     collapsed_null = collapse_impressions(unviewed, d1, d2)
-    counts = count_clicks(clicks, click_status, d1, d2)
     return attribute_clicks(collapsed, counts, collapsed_null)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from clickfactor.session import cut_lineage, work_dir
 from clickfactor.sources.store import CORRUPT, overwrite_partitions, read_delimited, write_delimited
 from clickfactor.sources.tables import IMPRESSION_COLUMNS, Tables
 
+LOG = logging.getLogger(__name__)
+
 # Impression-support threshold of the extract and the minimum-support filter.
 MIN_SUPPORT = 1000
 EXTRACT_LIMIT = 100000
@@ -204,11 +207,7 @@ def domain_chunk_extract(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     domain, chunk = largest_domain(t)
     path = os.path.join(work_dir(spark, "extract"), "slice")
-    extract_slice(t, chunk, domain, path=path)
-    schema = T.StructType.fromDDL(
-        "view_id string, kid bigint, kwp bigint, ts bigint, canonical_url_hash string, "
-        "domain_name string, url_tot_imp double, kwd_tot_imp double, chunk_no bigint")
-    return read_delimited(spark, path, schema).drop(CORRUPT)
+    return extract_slice(t, chunk, domain, path=path)
 
 
 def text_roundtrip(df: DataFrame, path: str, sep: str = "~") -> tuple[DataFrame, DataFrame]:
@@ -228,7 +227,9 @@ def text_roundtrip(df: DataFrame, path: str, sep: str = "~") -> tuple[DataFrame,
 def feature_table_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     imp = Tables(spark, folder).impressions
     path = os.path.join(work_dir(spark, "roundtrip"), "impressions")
-    rows, _ = text_roundtrip(imp, path)
+    rows, malformed = text_roundtrip(imp, path)
+    malformed.write.parquet(path + "-malformed")
+    LOG.info("%d malformed lines dropped", spark.read.parquet(path + "-malformed").first()[0])
     return rows.select("ts", "view_id", "kid", "kwp", "domain_name", "trim_url", "referer",
                        "is_keyword_clicked")
 

@@ -38,8 +38,10 @@ def test_no_cartesian_product_or_row_udf(spark, small, job):
     assert "BatchEvalPython" not in text
 
 
-def test_labelled_impressions_shuffle_the_log_once(spark, small):
+def test_unclicked_views_go_before_the_log_is_shuffled(spark, small):
     text = plan_text(warehouse.labelled_impressions(spark, small))
-    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "impressions" in line]
-    assert scans
-    assert "hashpartitioning(view_id" in text
+    # Below the shuffle on all columns, the first join drops the views without a click.
+    lines = text.splitlines()
+    shuffle = next(k for k, line in enumerate(lines) if "Exchange hashpartitioning(creative_id" in line)
+    first_join = next(line for line in lines[shuffle:] if "Join" in line)
+    assert "LeftSemi" in first_join and "view_id" in first_join
