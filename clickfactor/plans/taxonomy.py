@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from clickfactor.operators import similarity as sim
 from clickfactor.operators import taxonomy as tax
 from clickfactor.operators.enrichment import resolve_url_category
+from clickfactor.operators.layout import distinct_rows
+from clickfactor.operators.nearest_categories import nearest_categories
+from clickfactor.session import cut_lineage
 from clickfactor.sources.tables import Tables, table_path
 
 
@@ -99,3 +102,28 @@ def category_pair_similarity(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sim.category_pair_similarity(tax.category_pairs(t.impressions),
                                         weighted_vectors(spark, folder))
+
+
+def clicks_between_categories(impressions: DataFrame) -> DataFrame:
+    """Per pair ``a`` <= ``b`` of page and keyword category: distinct impressions, clicks, and clicks that positions alone explain."""
+    u, c = "url_category_id", "kwd_category_id"
+    rows = distinct_rows(impressions, [u, c, "kwp", "is_keyword_clicked"])
+    # Few rows for each pair from here on, however large the log is.
+    counts = cut_lineage(rows.groupBy(F.least(u, c).alias("a"), F.greatest(u, c).alias("b"), (F.col(u).isNull() | F.col(c).isNull()).alias("open"), "kwp").agg(
+        F.count("*").alias("n"), F.sum("is_keyword_clicked").alias("clicked")))
+    rates = counts.groupBy(F.col("kwp").alias("at")).agg((F.sum("clicked") / F.sum("n")).alias("rate"))
+    return counts.where("not open").join(F.broadcast(rates), F.col("kwp").eqNullSafe(F.col("at"))).groupBy("a", "b").agg(
+        F.sum("n").alias("impressions"), F.sum("clicked").alias("clicks"), F.sum(F.col("n") * F.col("rate")).alias("expected_clicks"))
+
+
+def category_relation_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's ten most similar ones, whether they are related already, and the clicks between them."""
+    t = Tables(spark, folder)
+    near = cut_lineage(nearest_categories(weighted_vectors(spark, folder)))
+    edges = tax.symmetric_edges(tax.relation_edges(t.category_relations)).select(
+        F.col("a").alias("category_id"), F.col("b").alias("similar_id"), F.lit(True).alias("edge"))
+    clicks = clicks_between_categories(t.impressions)
+    same = (F.least("category_id", "similar_id") == F.col("a")) & (F.greatest("category_id", "similar_id") == F.col("b"))
+    return near.join(edges, ["category_id", "similar_id"], "left").join(clicks, same, "left").select(
+        "category_id", "similar_id", "rank", "cosine", F.coalesce("edge", F.lit(False)).alias("related"),
+        *[F.coalesce(n, F.lit(0)).cast(kind).alias(n) for n, kind in (("impressions", "long"), ("clicks", "long"), ("expected_clicks", "double"))])
