@@ -18,6 +18,7 @@ from clickfactor.operators import enrichment as enr
 from clickfactor.session import cut_lineage, work_dir
 from clickfactor.sources.store import overwrite_partitions, read_partitioned, write_delimited
 from clickfactor.sources.tables import Tables
+from clickfactor.sources.view_log import ViewLog
 
 # Default day range of the range-bounded jobs.
 FIRST_DAY = 20260302
@@ -86,6 +87,15 @@ def labelled_impressions(spark: SparkSession, folder: str) -> DataFrame:
     return att.label_impressions(t.impressions, t.ad_clicks, t.click_status, FIRST_DAY, LAST_DAY)
 
 
+def view_log_labelling(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled impressions, from a log that is stored in buckets of views and joined without a shuffle."""
+    t = Tables(spark, folder)
+    path = work_dir(spark, "view-log")
+    log = ViewLog(spark, f"view_log_{path.rpartition('-')[2]}", path)
+    log.add_days(t.impressions)
+    return log.labelled(t.ad_clicks, t.click_status, FIRST_DAY, LAST_DAY)
+
+
 def click_rate_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """Among views with a valid ad click, per keyword position: impressions, clicked, ad clicks."""
     t = Tables(spark, folder)
