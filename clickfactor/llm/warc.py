@@ -7,8 +7,9 @@ into compressed blocks; a sparse directory holds the first key of each block.
 A lookup searches the directory, reads one block, searches that, and then reads
 only the record's range of the archive.
 
-Null payloads count as empty, null URLs have the empty key. Repeated rows are
-written as often as they occur. An empty table writes no archive.
+Null payloads count as empty, null URLs have the empty key. Repeated rows, and rows
+with one id and URL but different payloads, are written as often as they occur, and each
+is read back. Payloads may have any length. An empty table writes no archive.
 """
 
 from __future__ import annotations
@@ -137,8 +138,8 @@ def write_index(places: DataFrame, folder: str) -> DataFrame:
 def read_captures(wanted: DataFrame, folder: str, directory: DataFrame) -> DataFrame:
     """Looks up ``id`` and ``url`` in the index and reads the records.
 
-    Returns ``id``, ``record_type``, ``refers_to`` and ``payload`` (none for revisits).
-    Captures that the index doesn't have are left out.
+    Returns ``id``, ``record_type``, ``refers_to``, the recorded ``digest`` and ``payload`` (none for revisits)
+    of every capture with that id and URL, once. Captures that the index doesn't have are left out.
     """
     spark = wanted.sparkSession
     prepare_workers(spark)
@@ -159,11 +160,11 @@ def read_captures(wanted: DataFrame, folder: str, directory: DataFrame) -> DataF
         for frame in frames:
             found = []
             for page, key in sorted(zip(frame["id"], map(url_key, frame["url"]), strict=True), key=lambda x: x[::-1]):
-                at = bisect_right(starts, (key, page)) - 1
-                keys, rows = lines(at) if at >= 0 else ([], [])
-                place = bisect_left(keys, (key, page))
-                if place < len(keys) and keys[place] == (key, page):
-                    found.append((page, *rows[place][2:]))
+                at = max(bisect_left(starts, (key, page)) - 1, 0)
+                while at < len(starts) and starts[at] <= (key, page):  # equal entries may go on in the next block
+                    keys, rows = lines(at)
+                    found += [(page, *row[2:]) for row in rows[bisect_left(keys, (key, page)):bisect_right(keys, (key, page))]]
+                    at += 1
             # In file order, so that each archive is opened once and read forwards.
             found.sort(key=lambda x: x[1:3])
             out, name, archive = [], None, None
@@ -174,13 +175,14 @@ def read_captures(wanted: DataFrame, folder: str, directory: DataFrame) -> DataF
                     name, archive = file, files.open_input_file(f"{root}/{file}")
                 fields, payload = parse_record(archive.read_at(length, offset))
                 refers_to = fields.get("WARC-Refers-To")
-                out.append((page, fields["WARC-Type"], unquote(refers_to[13:-1]) if refers_to else None, payload))
+                out.append((page, fields["WARC-Type"], unquote(refers_to[13:-1]) if refers_to else None,
+                            fields["WARC-Payload-Digest"].removeprefix("sha1:"), payload))
             if archive:
                 archive.close()
-            yield pd.DataFrame(out, columns=["id", "record_type", "refers_to", "payload"])
+            yield pd.DataFrame(out, columns=["id", "record_type", "refers_to", "digest", "payload"])
 
-    asked = wanted.select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), F.coalesce("url", F.lit("")).alias("url"))
-    return asked.mapInPandas(places, "id string, record_type string, refers_to string, payload binary")
+    asked = wanted.select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), F.coalesce("url", F.lit("")).alias("url")).distinct()
+    return asked.mapInPandas(places, "id string, record_type string, refers_to string, digest string, payload binary")
 
 
 def archive_round_trip(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -191,14 +193,14 @@ def archive_round_trip(pages: DataFrame, key: str = "page_id", url: str = "url",
     folder = work_dir(pages.sparkSession, "warc")
     directory = write_index(write_archives(pages, folder, key, url, html), folder)
     captures = read_captures(pages.select(F.col(key).alias("id"), F.col(url).alias("url")), folder, directory)
-    read = store(captures.select("id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+    read = store(captures.select("id", "record_type", "refers_to", "digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
                                  F.sha1("payload").alias("payload_digest")), "warc-read")
     kept = read.where("record_type = 'response'").select(
-        F.col("id").alias("refers_to"), F.col("payload_bytes").alias("kept_bytes"), F.col("payload_digest").alias("kept_digest")).distinct()
-    full = read.join(kept, "refers_to", "left")
+        F.col("id").alias("refers_to"), F.col("payload_bytes").alias("kept_bytes"), F.col("payload_digest").alias("digest")).distinct()
+    full = read.join(kept, ["refers_to", "digest"], "left")
     revisit = F.col("record_type") == "revisit"
     kind = pages.schema[key].dataType
     return full.select(F.when(F.col("id") != "", F.col("id")).cast(kind).alias(key),
                        F.when(revisit, F.col("kept_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
-                       F.when(revisit, F.col("kept_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+                       F.when(revisit & F.col("kept_bytes").isNotNull(), F.col("digest")).when(~revisit, F.col("payload_digest")).alias("payload_digest"),
                        "record_type", F.col("refers_to").cast(kind).alias("refers_to"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickfactor.llm import decontamination, language_model, mixing, storage
+from clickfactor.llm import decontamination, language_model, mixing, storage, warc
 from clickfactor.llm.page_text import page_text
 
 
@@ -66,6 +67,18 @@ def test_title_in_a_header_by_class_stays():
     assert page_text(page, None) == "Title\n\nText."
 
 
+@pytest.mark.parametrize("block_lines", [1, 3000])
+def test_captures_with_one_id_and_url_are_all_read(spark, monkeypatch, block_lines):
+    monkeypatch.setattr(warc, "BLOCK_LINES", block_lines)
+    long = "<p>" + "x" * 1000
+    texts = [(1, "<p>a"), (1, "<p>b"), (1, "<p>b"), (1, long), (2, long), (2, long + "y"), (3, long + "y"), (None, "<p>c"), (None, None)]
+    pages = spark.createDataFrame([(k, "http://a.example/", html) for k, html in texts], "page_id long, url string, html string")
+    found = sorted(((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in warc.archive_round_trip(pages).collect()), key=str)
+    refers_to = {(1, long): 2, (2, long + "y"): 3}
+    assert found == sorted(((k, hashlib.sha1((html or "").encode()).hexdigest(), "revisit" if (k, html) in refers_to else "response",
+                             refers_to.get((k, html))) for k, html in texts), key=str)
+
+
 def test_stored_tables_are_removed_on_request(spark):
     with storage.stored_tables() as made:
         table = storage.store(spark.range(5).toDF("id"), "numbers")
