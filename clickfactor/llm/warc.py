@@ -30,6 +30,7 @@ from clickfactor.llm.storage import open_folder, prepare_workers, store
 from clickfactor.session import work_dir
 
 BLOCK_LINES = 3000  # captures in an index block: the directory has one row for each
+BLOCKS_AT_ONCE = 10  # index blocks whose captures one task reads, about
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PLACES = "id string, url_key string, file string, offset long, length long"
 DIRECTORY = "url_key string, id string, file string, offset long, length long"
@@ -145,6 +146,7 @@ def read_captures(wanted: DataFrame, folder: str, directory: DataFrame) -> DataF
     prepare_workers(spark)
     # One row for each BLOCK_LINES captures.
     shared = spark.sparkContext.broadcast([tuple(r) for r in directory.orderBy("url_key", "id").collect()])
+    tasks = max(spark.sparkContext.defaultParallelism, len(shared.value) // BLOCKS_AT_ONCE)
 
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = open_folder(folder)
@@ -181,7 +183,9 @@ def read_captures(wanted: DataFrame, folder: str, directory: DataFrame) -> DataF
                 archive.close()
             yield pd.DataFrame(out, columns=["id", "record_type", "refers_to", "digest", "payload"])
 
-    asked = wanted.select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), F.coalesce("url", F.lit("")).alias("url")).distinct()
+    asked = wanted.select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), F.coalesce("url", F.lit("")).alias("url"))
+    # Ids and URLs are small, so Spark alone would give many archives to one task.
+    asked = asked.repartition(tasks, "id", "url").distinct()
     return asked.mapInPandas(places, "id string, record_type string, refers_to string, digest string, payload binary")
 
 
