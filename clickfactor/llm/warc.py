@@ -184,8 +184,8 @@ def read_captures(wanted: DataFrame, folder: str, directory: DataFrame) -> DataF
             yield pd.DataFrame(out, columns=["id", "record_type", "refers_to", "digest", "payload"])
 
     asked = wanted.select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), F.coalesce("url", F.lit("")).alias("url"))
-    # Ids and URLs are small, so Spark alone would give many archives to one task.
-    asked = asked.repartition(tasks, "id", "url").distinct()
+    # Ids and URLs are small, so Spark alone would give many archives to one task. Neighbouring URLs share index blocks.
+    asked = asked.repartitionByRange(tasks, "url", "id").distinct().sortWithinPartitions("url", "id")
     return asked.mapInPandas(places, "id string, record_type string, refers_to string, digest string, payload binary")
 
 
