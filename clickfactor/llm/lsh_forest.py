@@ -7,14 +7,15 @@ so that similar sets come to stand beside each other with a long common prefix.
 
 First, every set is compared with the next one in each order. That links most copies, and
 only representatives of different groups need comparing from then on. Then each order is cut into
-regions with a common prefix. Where few sets are alike, one value makes a region; a
-region that would need too many comparisons is cut again by the next value.
+regions with two common values, where unrelated sets hardly meet; a region that would need
+too many comparisons is cut once more by the next value.
 Only pairs from different groups are compared there, so that the pairs of a large group
 are never listed.
 
-Pairs whose signatures agree well are confirmed on their full sets. A pair within reach is
-missed if it shares no region in any order or its signatures differ by chance: about one
-pair in ten thousand at a similarity of 0.85, and none that other links don't often make up for.
+Pairs whose signatures agree well are confirmed on their full sets. Where many sets are so much alike
+that signatures can't tell which of them link, an exact join of their shingles finds the links.
+A pair within reach is missed if it shares no region in any order or its signatures differ by
+chance: less than one pair in ten thousand at a similarity of 0.85.
 
 Texts with fewer words than a shingle have one shingle, the whole sequence. Null texts
 and texts without words have none and stay alone. Texts may have any length, and
@@ -31,15 +32,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickfactor.llm import ngram_join
 from clickfactor.llm.components import components
 from clickfactor.llm.ngram_join import shingle_sets
-from clickfactor.llm.storage import broadcast_if_small, prepare_workers, store
+from clickfactor.llm.storage import broadcast_if_small, discard, prepare_workers, store
 from clickfactor.llm.words import mix
 
 HASHES = 120
 ORDERS = 12
 DEPTH = 16  # values of a signature that an order sorts by
-PARTNERS = 32  # comparisons for each set of a region, on average at most, if it can be cut further
+REGION = (2, 3)  # leading values that the sets of a region share: at first, and if it is crowded
+PARTNERS = 32  # comparisons for each set of a region, on average, and possible links of one set; beyond, the sets are joined exactly
 REMEMBERED = 200_000  # sets that a task recognises when they come again
 BLOCK = 50_000  # sorted rows whose regions a task forms at once
 CHANCE = 4  # standard deviations by which signatures may understate a similarity
@@ -139,16 +142,17 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _meet(rows: DataFrame, percent: int) -> DataFrame:
-    """The rows that share their first value with a neighbour, with the next set (``next``) if the two may be similar."""
+    """The rows that share a region with a neighbour, with the next set (``next``) if the two may be similar."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _blocks(frames):
             frame = frame[(frame["node"] != frame["node"].shift(-1)) | (frame["tree"] != frame["tree"].shift(-1))].reset_index(drop=True)
             block = _Block(frame)
-            a = np.flatnonzero(block.shared[1:] > 0)
+            near = block.shared >= REGION[0]
+            a = np.flatnonzero(near[1:])
             a = a[block.alike(a, a + 1, percent)]
             following = np.full(len(frame), None, object)
             following[a] = block.node[a + 1]
-            met = (block.shared > 0) | np.append(block.shared[1:] > 0, True)
+            met = near | np.append(near[1:], True)
             met[0] = True  # what lies beyond a block isn't known
             yield frame.assign(next=pd.array(following, "Int64"))[met]
 
@@ -159,9 +163,10 @@ def _regions(block: _Block, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np
     """Rows to compare with all rows of their region, and the first and last row of the region.
 
     Left out is each region's largest group, whose rows the others meet anyway.
+    Rows of regions that stay crowded come last, with nothing between first and last.
     """
     left = np.arange(len(groups))
-    for depth in range(1, DEPTH + 1):
+    for depth in REGION:
         if not len(left):
             return
         starts = np.flatnonzero((block.shared[left] < depth) | (np.diff(left, prepend=-2) > 1))
@@ -172,7 +177,7 @@ def _regions(block: _Block, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np
         of = region[order][edge]
         total = np.bincount(region, minlength=len(starts))
         pairs = (total ** 2 - np.bincount(of, size.astype(float) ** 2, len(starts))) / 2
-        done = (pairs <= PARTNERS * total) | (depth == DEPTH)
+        done = pairs <= PARTNERS * total
         largest = np.zeros(len(starts), np.int64)
         by_size = np.argsort(size, kind="stable")
         largest[of[by_size]] = groups[left][order][edge][by_size]
@@ -180,14 +185,20 @@ def _regions(block: _Block, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np
         first = left[starts][region]
         yield left[few], first[few], first[few] + total[region][few]
         left = left[~done[region]]
+    yield left, left, left
 
 
 def _across(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets from different groups that share a region and may be similar."""
+    """Pairs ``a``, ``b`` of sets from different groups that share a region and may be similar.
+
+    Sets with too many such partners, and those partners, come alone, as ``a``.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _blocks(frames):
             block, groups = _Block(frame), frame["component"].to_numpy()
+            crowded = np.zeros(len(frame), bool)
             for own, first, end in _regions(block, groups):
+                crowded[own[first == end]] = True
                 done = np.cumsum(end - first)
                 for k in range(int(done[-1]) // BLOCK + 1 if len(done) else 0):
                     part = slice(*np.searchsorted(done, [k * BLOCK, (k + 1) * BLOCK]))
@@ -197,12 +208,39 @@ def _across(rows: DataFrame, percent: int) -> DataFrame:
                     differ = groups[a] != groups[b]
                     a, b = a[differ], b[differ]
                     close = block.alike(a, b, percent)
-                    x, y = block.node[a[close]], block.node[b[close]]
-                    yield pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)}).drop_duplicates()
+                    a, b = a[close], b[close]
+                    many = np.bincount(a, minlength=len(frame))[a] > PARTNERS
+                    crowded[a[many]] = crowded[b[many]] = True
+                    x, y = block.node[a[~many]], block.node[b[~many]]
+                    yield pd.DataFrame({"a": np.minimum(x, y), "b": pd.array(np.maximum(x, y), "Int64")}).drop_duplicates()
+            alone = np.unique(block.node[crowded])
+            yield pd.DataFrame({"a": alone, "b": pd.array([None] * len(alone), "Int64")})
 
     return _sorted(rows).mapInPandas(run, "a long, b long").distinct()
 
 
+def _texts_of(nodes: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Texts among which are those of the given sets (``node``)."""
+    wanted = members.join(broadcast_if_small(store(nodes, "compared-sets")), "node").groupBy("node").agg(F.min("key").alias("wanted"))
+    wanted = broadcast_if_small(store(wanted.select("wanted").distinct(), "compared-keys"))
+    return docs.join(wanted, F.col("key").eqNullSafe(F.col("wanted"))).select("text")
+
+
+def _joined(nodes: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that connect the given sets as far as they are similar, by a join of their shingles."""
+    def named(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            ids = [_set_id(s) if len(s) else None for s in shingle_sets(frame["text"], words)]
+            yield pd.DataFrame({"node": pd.array(ids, "Int64"), "text": frame["text"]})
+
+    texts = _texts_of(nodes, members, docs).mapInPandas(named, "node long, text string")
+    texts = store(texts.join(broadcast_if_small(nodes), "node", "left_semi").dropDuplicates(["node"]), "crowded-texts")
+    groups = ngram_join.near_duplicates(texts, "node", "text", words, percent)
+    links = store(groups.where("node != component_id").select(F.col("component_id").alias("a"), F.col("node").alias("b")), "crowded-links")
+    discard(texts)
+    return links
+
+
 def _confirmed(pairs: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar."""
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,12 +258,12 @@ def _confirmed(pairs: DataFrame, members: DataFrame, docs: DataFrame, words: int
             yield frame.loc[keep, ["a", "b"]]
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = members.join(broadcast_if_small(store(nodes, "compared-sets")), "node").groupBy("node").agg(F.min("key").alias("wanted"))
-    wanted = broadcast_if_small(store(wanted.select("wanted").distinct(), "compared-keys"))
-    full = docs.join(wanted, F.col("key").eqNullSafe(F.col("wanted"))).select("text").mapInPandas(sets, "node long, grams binary")
+    full = _texts_of(nodes, members, docs).mapInPandas(sets, "node long, grams binary")
     full = store(full.dropDuplicates(["node"]), "full-sets")
     both = pairs.join(full.withColumnsRenamed({"node": "a", "grams": "x"}), "a").join(full.withColumnsRenamed({"node": "b", "grams": "y"}), "b")
-    return store(both.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long"), "links")
+    links = store(both.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long"), "links")
+    discard(full)
+    return links
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -249,7 +287,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     groups = broadcast_if_small(components(links))
     grouped = met.drop("next").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     across = store(_across(grouped, percent).join(first, ["a", "b"], "left_anti"), "region-pairs")
-    groups = components(links.union(_confirmed(across, members, rows, words, percent)))
+    discard(met)
+    links = links.union(_confirmed(across.where("b is not null"), members, rows, words, percent))
+    crowded = across.where("b is null").select(F.col("a").alias("node"))
+    if not crowded.isEmpty():
+        links = links.union(_joined(crowded, members, rows, words, percent))
+    groups = components(links)
 
     placed = members.join(broadcast_if_small(groups), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("key").alias("least"), F.count("*").alias("copies"))

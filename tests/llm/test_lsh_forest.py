@@ -87,3 +87,17 @@ def test_regions_of_a_large_group_compare_only_the_others():
     groups[17] = 17
     (own, first, end), = [r for r in lsh_forest._regions(block, groups) if len(r[0])]
     assert (own.tolist(), first.tolist(), end.tolist()) == ([17], [0], [1000])
+
+
+def test_all_near_copies_of_a_text_with_many_are_found(spark):
+    """Made-up copies, each with edits of its own, link with the original but not with each other."""
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(200)]
+    rows = [(0, " ".join(base), 1, 1)]
+    for key in range(1, 1500):
+        copy = list(base)
+        for part in range(5):
+            copy[40 * part + rng.randrange(2, 36)] = f"edit{key}"
+        rows.append((key, " ".join(copy), 1, 1))
+    found = lsh_forest.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(6), words=3, percent=85).collect()
+    assert [r.doc_id for r in found if r.component_id != 0] == []
