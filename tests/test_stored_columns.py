@@ -27,3 +27,8 @@ def stored(spark, monkeypatch) -> list[set[str]]:
 def test_a_split_by_hash_stores_no_rows(spark, stored):
     assert {r.view_id for r in modelling.hashed_random_split(spark, "").collect()} == {"view_id1", "view_id2"}
     assert stored == []
+
+
+def test_the_rank_of_the_logged_order_stores_no_rows(spark, stored):
+    assert {r.views for r in modelling.logged_reciprocal_rank(spark, "").collect()} == {2}
+    assert stored == []
