@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from clickfactor.operators.encoding import MODEL_FIELDS
 from clickfactor.plans import modelling
 
 
@@ -32,3 +33,8 @@ def test_a_split_by_hash_stores_no_rows(spark, stored):
 def test_the_rank_of_the_logged_order_stores_no_rows(spark, stored):
     assert {r.views for r in modelling.logged_reciprocal_rank(spark, "").collect()} == {2}
     assert stored == []
+
+
+def test_dictionaries_are_fitted_on_the_model_fields_alone(spark, stored):
+    assert {r.field for r in modelling.feature_dictionary(spark, "").collect()} == set(MODEL_FIELDS)
+    assert stored == [set(MODEL_FIELDS)]
