@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,18 @@ def test_corpus_pipeline_keeps_clean_documents_of_every_source(spark, small):
         docs = kept
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert mixed.where(F.col("copy") > 3).isEmpty() and mixed.select("source").distinct().count() == docs.select("source").distinct().count()
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+        return {b for b in blocks.split() if b.startswith("shuffle_")}
+
+    before = shuffled()
+    stored = storage.store(spark.range(1000).groupBy((F.col("id") % 7).alias("part")).count(), "counts")
+    for _ in range(50):  # files go in the background
+        left = shuffled() - before
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left and stored.count() == 7
