@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickfactor.functions.columns import day_key, hour_number, lookup_key, position_weight
 from clickfactor.operators.attribution import VALID_CLICK_TYPES, VALID_SPAM_CODES, valid_clicks
 from clickfactor.operators.enrichment import TEMPLATE_KEYS
+from clickfactor.operators.layout import split_repeated
 
 
 def click_validity(clicks: DataFrame, click_status: DataFrame) -> DataFrame:
@@ -47,8 +48,10 @@ def orphan_clicks(clicks: DataFrame, click_status: DataFrame, impressions: DataF
 
 
 def duplicate_rows(impressions: DataFrame) -> DataFrame:
-    """Per day: log rows, distinct rows and the exact repeats among them."""
-    per_row = impressions.groupBy(*impressions.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Per day: log rows, distinct rows and the exact repeats among them. Only possible repeats are shuffled whole."""
+    alone, others = split_repeated(impressions, impressions.columns)
+    repeated = others.groupBy(*impressions.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = alone.select("ts", F.lit(1).cast("long").alias("_n")).union(repeated.select("ts", "_n"))
     return (per_row.groupBy(day_key("ts").alias("day"))
             .agg(F.sum("_n").cast("long").alias("rows"),
                  F.count(F.lit(1)).alias("distinct_rows"))

@@ -32,3 +32,11 @@ def test_only_possible_copies_are_shuffled_to_collapse_the_log(spark):
         ("a", "20260301", 0, 0, 1, 2), ("b", "20260301", 0, 0, 1, 1)]
     found = shuffles_of_whole_rows(collapsed)
     assert found and all("LeftSemi" in first for first in found)
+
+
+def test_only_possible_repeats_are_shuffled_to_count_them(spark):
+    rows = log(spark, {"view_id": "a"}, {"view_id": "a"}, {"view_id": "b"}, {}, {}, {"ts": 2026030200}, {"metro_code": 1}, {"os_id": 1})
+    repeats = audits.duplicate_rows(rows)
+    assert sorted(map(tuple, repeats.collect())) == [("20260301", 7, 5, 2), ("20260302", 1, 1, 0)]
+    found = shuffles_of_whole_rows(repeats)
+    assert found and all("LeftSemi" in first for first in found)
