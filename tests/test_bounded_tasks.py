@@ -40,3 +40,9 @@ def test_only_possible_repeats_are_shuffled_to_count_them(spark):
     assert sorted(map(tuple, repeats.collect())) == [("20260301", 7, 5, 2), ("20260302", 1, 1, 0)]
     found = shuffles_of_whole_rows(repeats)
     assert found and all("LeftSemi" in first for first in found)
+
+
+def test_delimited_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    write_delimited(spark.range(0, 1000, 1, 1), f"{tmp_path}/text", rows_per_file=300)
+    files = [f"{tmp_path}/text/{n}" for n in os.listdir(f"{tmp_path}/text") if n.endswith(".csv")]
+    assert sorted(sum(1 for _ in open(f)) for f in files) == [100, 300, 300, 300]
