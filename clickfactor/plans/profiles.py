@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from clickfactor.functions.columns import confidence_class, ratio, valid_category
 from clickfactor.operators import audits, factors, profiling, reach
 from clickfactor.operators.enrichment import domain_chunks, stats_totals
+from clickfactor.operators.layout import dense_index
 from clickfactor.session import cut_lineage, work_dir
 from clickfactor.sources.store import CORRUPT, overwrite_partitions, read_delimited, write_delimited
 from clickfactor.sources.tables import IMPRESSION_COLUMNS, Tables
@@ -178,7 +179,8 @@ def extract_slice(t: Tables, chunk: int, domain: str, min_imp: float = MIN_SUPPO
 
     The domain filter reaches the Parquet scan; the chunk is checked on the
     per-domain counts, so no other domain's rows are read beyond the
-    one-column count. The ordered limit is a bounded top-k.
+    one-column count. Every task would hand ``limit`` rows to the one that merges
+    them, so rows of views beyond the last one needed are dropped before.
     """
     chunk_of = (domain_chunks(t.impressions)
                 .where((F.col("domain_name") == F.lit(domain)) & (F.col("chunk_no") == F.lit(chunk)))
@@ -186,6 +188,9 @@ def extract_slice(t: Tables, chunk: int, domain: str, min_imp: float = MIN_SUPPO
     rows = t.impressions.where(F.col("domain_name") == F.lit(domain))
     kept = supported_rows(t, min_imp, min_imp, rows).join(
         F.broadcast(chunk_of), F.col("domain_name") == F.col("_d"), "inner").drop("_d")
+    last = dense_index(kept.select("view_id"), ["view_id"]).where(F.col("row_id") == limit - 1).first()
+    if last is not None:
+        kept = kept.where(F.col("view_id").isNull() | (F.col("view_id") <= F.lit(last["view_id"])))
     order = ["view_id", "kwp"] + [c for c in IMPRESSION_COLUMNS if c not in ("view_id", "kwp")]
     out = (kept.orderBy(*[F.asc_nulls_first(c) for c in order]).limit(limit)
            .select("view_id", "kid", "kwp", "ts", "canonical_url_hash", "domain_name",

@@ -46,3 +46,13 @@ def test_delimited_files_hold_a_bounded_number_of_rows(spark, tmp_path):
     write_delimited(spark.range(0, 1000, 1, 1), f"{tmp_path}/text", rows_per_file=300)
     files = [f"{tmp_path}/text/{n}" for n in os.listdir(f"{tmp_path}/text") if n.endswith(".csv")]
     assert sorted(sum(1 for _ in open(f)) for f in files) == [100, 300, 300, 300]
+
+
+def test_an_extract_merges_only_the_views_that_it_needs(spark, tmp_path):
+    views = [None, None, *[f"v{k:03}" for k in range(60)]]
+    log(spark, *[{"view_id": v, "kwp": k} for v in views for k in (2, 1)]).write.parquet(f"{tmp_path}/impressions.parquet")
+    spark.createDataFrame([(20260301, "p", 1, 5000.0, 0, 1.0)], SCHEMAS["daily_stats"]).write.parquet(f"{tmp_path}/daily_stats.parquet")
+    for limit, last in ((3, None), (7, "v001"), (500, "v059")):
+        found = extract_slice(Tables(spark, str(tmp_path)), 50, "d", limit=limit)
+        assert [(r.view_id, r.kwp) for r in found.collect()] == sorted(((v, k) for v in views for k in (1, 2)), key=lambda r: (r[0] or "", r[1]))[:limit]
+        assert (f"view_id#" in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and f"<= {last})" in plan) == (limit == 7)
